@@ -129,3 +129,8 @@ def local_time_text(ts: Column, tz: str = SITE_ZONE) -> Column:
                         (sec / 3600).cast("int"), ((sec % 3600) / 60).cast("int"),
                         (sec % 60).cast("int")),
         utc_offset_text(ts, tz))
+
+
+def to_datetime_ms(mark_ms: int) -> dt.datetime:
+    """An aware UTC datetime from epoch milliseconds."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(milliseconds=int(mark_ms))
