@@ -434,3 +434,60 @@ def publish_recommendations(spark, data_dir):
     result = P.publish(spark, recs, run_folder(spark, "serving"), _relations(spark, data_dir))
     log_.info("published: %d deleted, %d inserted", result.n_deleted, result.n_inserted)
     return result.snapshot.read("relations")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream(spark, data_dir):
+    from coview.streaming import jobs
+    # A glob, so the source may be one file or a folder of files that keeps growing.
+    return jobs, jobs.read_log_stream(spark, _path(data_dir, "page_views") + "*", max_files_per_trigger=1)
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_new_interactions(spark, data_dir):
+    jobs, log = _stream(spark, data_dir)
+    folder = run_folder(spark, "stream-interactions")
+    _await(jobs.stream_new_interactions(log, f"{folder}/out", f"{folder}/checkpoint"))
+    return spark.read.schema(schemas.INTERACTIONS).parquet(f"{folder}/out")
+
+
+def stream_refresh_recommendations(spark, data_dir):
+    jobs, log = _stream(spark, data_dir)
+    folder = run_folder(spark, "stream-refresh")
+    _await(jobs.stream_refresh(log, f"{folder}/snapshot", f"{folder}/checkpoint", K))
+    return SnapshotStore(spark, f"{folder}/snapshot").latest().read("recommendations")
+
+
+def stream_product_clicks(spark, data_dir):
+    jobs, log = _stream(spark, data_dir)
+    folder = run_folder(spark, "stream-clicks")
+    _await(jobs.stream_product_clicks(log, f"{folder}/out", f"{folder}/checkpoint"))
+    return jobs.current_counts(spark, f"{folder}/out", "product_key", "n_clicks")
+
+
+def stream_search_term_counts(spark, data_dir):
+    jobs, log = _stream(spark, data_dir)
+    folder = run_folder(spark, "stream-search")
+    _await(jobs.stream_search_term_counts(log, f"{folder}/out", f"{folder}/checkpoint"))
+    return jobs.current_counts(spark, f"{folder}/out", "term", "n_searches")
+
+
+def stream_partner_click_report(spark, data_dir):
+    jobs, log = _stream(spark, data_dir)
+    folder = run_folder(spark, "stream-partners")
+    _await(jobs.stream_partner_click_report(log, _partners(spark, data_dir), f"{folder}/out",
+                                            f"{folder}/checkpoint"))
+    return jobs.current_report(spark, f"{folder}/out")
+
+
+def stream_month_buckets(spark, data_dir):
+    jobs, log = _stream(spark, data_dir)
+    folder = run_folder(spark, "stream-months")
+    _await(jobs.stream_month_buckets(log, f"{folder}/out", f"{folder}/checkpoint", ZONE))
+    return spark.read.schema(schemas.PAGE_VIEWS).parquet(f"{folder}/out").select(*schemas.LOG_COLUMNS)
