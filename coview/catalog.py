@@ -400,6 +400,11 @@ def approx_search_term_users(spark, data_dir):
     return approx.approx_search_term_users(_terms(spark, data_dir))
 
 
+def approx_top_neighbours(spark, data_dir):
+    """Each item's ten best neighbours by MinHash-estimated audience overlap."""
+    return approx.approx_top_neighbours(_interactions(spark, data_dir), K)
+
+
 def approx_item_visitors(spark, data_dir):
     return approx.approx_item_visitors(views.parse_product_views(page_views(spark, data_dir)))
 
