@@ -132,6 +132,11 @@ def rebuild_recommendations(spark, data_dir):
     return _rebuilt(spark, data_dir).read("recommendations")
 
 
+def item_view_counts_by_month(spark, data_dir):
+    """Monthly product views and distinct viewers per item, in the site's zone."""
+    return views.item_view_counts_by_month(views.parse_product_views(page_views(spark, data_dir)), ZONE)
+
+
 def distinct_interactions(spark, data_dir):
     return _rebuilt(spark, data_dir).read("interactions")
 

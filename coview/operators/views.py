@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coview.functions import urls
+from coview.functions import clock, urls
 from coview.functions.ids import strict_long
 
 
@@ -118,3 +118,16 @@ def require_clean(rejected: DataFrame, what: str) -> None:
     first = rejected.limit(1).collect()
     if first:
         raise MalformedInputError(f"malformed {what}: {first[0].asDict()}")
+
+
+def item_view_counts_by_month(views: DataFrame, tz: str) -> DataFrame:
+    """(year_month, item_id, n_views, n_viewers): product views, repeats counted, and distinct viewers.
+
+    The month is the local calendar month of event_ts in ``tz``.  The
+    distinct count is planned as a two-level aggregation over
+    (month, item, user), so a popular item's viewers are de-duplicated
+    map-side before its final count.
+    """
+    month = clock.year_month(F.col("event_ts"), tz).alias("year_month")
+    return (views.select(month, "item_id", "user_id").groupBy("year_month", "item_id")
+            .agg(F.count(F.lit(1)).alias("n_views"), F.count_distinct("user_id").alias("n_viewers")))
