@@ -342,10 +342,9 @@ def iterative_daily_refresh(spark, data_dir):
 # ------------------------------------------------------------ click reports
 
 def url_click_count(spark, data_dir):
+    """Hits on the click-out URL within the monthly scan's window, as one row."""
     window = clicks.page_view_window(page_views(spark, data_dir), WINDOW_LO, WINDOW_HI)
-    result = clicks.url_hit_count(window, CLICK_URL)
-    log_.info("hits on %s: %d", CLICK_URL, result.collect()[0].n_hits)
-    return result
+    return clicks.url_hit_count(window, CLICK_URL)
 
 
 def url_hit_counts(spark, data_dir):

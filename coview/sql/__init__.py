@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, in a dialect DuckDB and Spark SQL share closely.
+"""SQL statements of what the jobs return, in a dialect DuckDB and Spark SQL share closely.
 
 Each ``<job>.sql`` states over the raw input tables (registered as views
 under their own names) what the job of the same name in

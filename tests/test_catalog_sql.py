@@ -1,4 +1,4 @@
-"""Every named job against its reference SQL on DuckDB, on a clean and on a dirty data set."""
+"""Every named job against its SQL statement on DuckDB, on a clean and on a dirty data set."""
 
 import pytest
 from compare import diff, duck
