@@ -62,8 +62,21 @@ def _table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     return read_table(spark, _path(data_dir, name), schema)
 
 
+def _written(spark, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh run folder and read back.
+
+    Jobs whose plans read the interactions in several branches (salt
+    counts, both sides of the pair join, visitor counts) then scan the
+    small distinct table instead of filtering and de-duplicating the whole
+    log once per branch, and a lost executor recomputes from the files.
+    """
+    folder = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def _interactions(spark, data_dir) -> DataFrame:
-    return views.interactions_from_log(page_views(spark, data_dir))
+    return _written(spark, views.interactions_from_log(page_views(spark, data_dir)), "interactions")
 
 
 def _split(spark, data_dir):
@@ -178,7 +191,7 @@ def top_neighbours(spark, data_dir):
 def recommendations_as_written(spark, data_dir):
     """The historical ranking: integer score, least similar first, unparsable ids as item -1."""
     inter = views.interactions_from_log(page_views(spark, data_dir), unmatched_item=-1)
-    return S.recommend(inter, K, integer_score=True, ascending=True)
+    return S.recommend(_written(spark, inter, "interactions"), K, integer_score=True, ascending=True)
 
 
 def monthly_recommendations(spark, data_dir):
