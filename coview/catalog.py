@@ -381,6 +381,12 @@ def partner_click_report(spark, data_dir):
                                        _partners(spark, data_dir))
 
 
+def monthly_partner_click_report(spark, data_dir):
+    """Per partner and local month: clicked listed products and their clicks."""
+    monthly = clicks.monthly_product_clicks(page_views(spark, data_dir), ZONE)
+    return clicks.monthly_partner_click_report(monthly, _partners(spark, data_dir))
+
+
 def partner_clicked_products(spark, data_dir):
     return clicks.partner_clicked_products(clicks.product_clicks(page_views(spark, data_dir)),
                                            _partners(spark, data_dir))

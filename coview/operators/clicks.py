@@ -113,3 +113,18 @@ def product_click_through(log: DataFrame) -> DataFrame:
                      F.sum("is_click").cast("bigint").alias("n_clicks")))
     return per_item.withColumn("ctr", F.try_divide(F.col("n_clicks").cast("double"),
                                                    F.nullif(F.col("n_views"), F.lit(0))))
+
+
+def monthly_partner_click_report(monthly_clicks: DataFrame, partner_products: DataFrame) -> DataFrame:
+    """(partner, year_month, n_products, n_clicks) for each month in which a partner's products were clicked.
+
+    ``monthly_clicks`` is :func:`monthly_product_clicks`; a key the partner
+    lists twice counts once.  Months without a click of the partner's
+    products have no row.  The partner list joins the click counts per
+    (month, key), which are already aggregated, so a hot product adds one
+    row per month, not one per click.
+    """
+    listed = partner_products.select("partner", "product_key").distinct()
+    return (listed.join(monthly_clicks, "product_key")
+            .groupBy("partner", "year_month")
+            .agg(F.count(F.lit(1)).alias("n_products"), F.sum("n_clicks").cast("bigint").alias("n_clicks")))
