@@ -336,6 +336,14 @@ def ingest_since_mark(spark, data_dir):
     return snap.read("batch")
 
 
+def ingest_by_arrival(spark, data_dir):
+    """The batch of interactions whose rows reached the log since the job's mark, late events included."""
+    marks = _table(spark, data_dir, "run_marks", schemas.RUN_MARKS)
+    snap = RF.ingest_since_mark(spark, page_views(spark, data_dir), run_folder(spark, "ingest-arrival"),
+                                INGEST_JOB, INGEST_NOW, marks, time_column="logged_ts")
+    return snap.read("batch")
+
+
 def daily_refresh_recommendations(spark, data_dir):
     """Snapshot of the days before 2015-03-20 (local), refreshed with that day."""
     day_lo, _ = clock.day_bounds(DAILY_ANCHOR, -1, ZONE)

@@ -52,13 +52,15 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
     return w.commit(note)
 
 
-def log_interactions(log: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None) -> DataFrame:
-    """Distinct interactions of the product views with lo <= event_ts < hi."""
-    return views.interactions_from_log(time_window(log, lo, hi))
+def log_interactions(log: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None,
+                     time_column: str = "event_ts") -> DataFrame:
+    """Distinct interactions of the product views with lo <= time_column < hi."""
+    return views.interactions_from_log(time_window(log, lo, hi, time_column=time_column))
 
 
 def ingest_since_mark(spark: SparkSession, log: DataFrame, root: str, job: str,
-                      now: dt.datetime, initial_marks: DataFrame | None = None) -> Snapshot:
+                      now: dt.datetime, initial_marks: DataFrame | None = None,
+                      time_column: str = "event_ts") -> Snapshot:
     """Store the interactions logged from the job's mark up to ``now``; then move the mark to ``now``.
 
     The mark comes from the newest snapshot, or from ``initial_marks``
@@ -66,6 +68,11 @@ def ingest_since_mark(spark: SparkSession, log: DataFrame, root: str, job: str,
     between the two bounds is read.  The batch is written first and the
     mark travels in the commit row, so a stop before the commit rereads the
     same rows on the next run.
+
+    With ``time_column="logged_ts"`` the window is taken on arrival time:
+    the log is stored in arrival order, so every row, however late its
+    event, falls in exactly one run's window.  A row repeated in a later
+    run only repeats an interaction, which a refresh drops as already held.
     """
     store = SnapshotStore(spark, root)
     base = store.latest()
@@ -76,7 +83,7 @@ def ingest_since_mark(spark: SparkSession, log: DataFrame, root: str, job: str,
         mark = rows[0].mark_ms if rows else None
     lo = clock.to_datetime_ms(mark) if mark is not None else None
     w = store.begin(base=base)
-    w.write("batch", log_interactions(log, lo, now))
+    w.write("batch", log_interactions(log, lo, now, time_column))
     w.set_mark(job, clock.to_micros(now) // 1000)
     return w.commit(f"ingest {job}")
 

@@ -33,8 +33,9 @@ def read_page_views(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def time_window(log: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None,
                 include_lo: bool = True, include_hi: bool = False,
-                month_column: str | None = None, tz: str = clock.SITE_ZONE) -> DataFrame:
-    """Rows of ``log`` whose event_ts lies between ``lo`` and ``hi``.
+                month_column: str | None = None, tz: str = clock.SITE_ZONE,
+                time_column: str = "event_ts") -> DataFrame:
+    """Rows of ``log`` whose ``time_column`` (event_ts by default) lies between ``lo`` and ``hi``.
 
     Ends are half-open ``[lo, hi)`` by default; ``include_lo=False,
     include_hi=False`` gives the strict window of the monthly scan.  When the
@@ -43,7 +44,7 @@ def time_window(log: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None,
     ``month_column`` so the month predicate derived from the bounds prunes
     whole partitions; otherwise the event_ts bounds alone prune row groups.
     """
-    ts = F.col("event_ts")
+    ts = F.col(time_column)
     cond: Column = F.lit(True)
     if lo is not None:
         cond = cond & ((ts >= clock.instant(lo)) if include_lo else (ts > clock.instant(lo)))

@@ -108,3 +108,26 @@ def test_ingest_since_mark(spark, scratch):
     later = RF.ingest_since_mark(spark, log, scratch, "job", base + dt.timedelta(days=50), marks)
     assert sorted(map(tuple, later.read("batch").collect())) == [(7, 3)]
     assert later.read("batch").where(F.col("item_id") == 2).count() == 0
+
+
+def test_ingest_by_arrival_takes_late_rows_once(spark, scratch):
+    from coview import schemas
+    u = "http://shop.example/p/{}/so-sanh.htm"
+    mark = dt.datetime(2015, 3, 2, tzinfo=dt.UTC)
+    day = dt.timedelta(days=1)
+    rows = [
+        (201503, mark - day, u.format(1), "7", mark - day),          # on time, before the mark
+        (201503, mark - day, u.format(2), "7", mark + day),          # a day late: arrives after the mark
+        (201503, mark + day, u.format(3), "8", mark + day),          # on time, after the mark
+        (201503, mark + day, u.format(4), "8", mark + day - day / 2),  # logged just before its event
+        (201503, mark + 3 * day, u.format(5), "9", mark + 3 * day),  # arrives after the first run
+    ]
+    log = spark.createDataFrame(rows, schemas.PAGE_VIEWS)
+    marks = spark.createDataFrame([("job", int(mark.timestamp() * 1000))], "job_name string, mark_ms bigint")
+    first = RF.ingest_since_mark(spark, log, scratch, "job", mark + 2 * day, marks, time_column="logged_ts")
+    assert sorted(map(tuple, first.read("batch").collect())) == [(7, 2), (8, 3), (8, 4)]
+    second = RF.ingest_since_mark(spark, log, scratch, "job", mark + 5 * day, marks, time_column="logged_ts")
+    assert sorted(map(tuple, second.read("batch").collect())) == [(9, 5)]
+    # By event time the late row would have been missed by both runs.
+    by_event = RF.ingest_since_mark(spark, log, scratch + "-event", "job", mark + 2 * day, marks)
+    assert (7, 2) not in {tuple(r) for r in by_event.read("batch").collect()}
