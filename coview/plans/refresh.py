@@ -4,7 +4,8 @@ A refresh reads the newest committed version, folds a batch of
 interactions into it and commits a new complete version:
 
 1. delta = batch rows history lacks; it is appended to the interaction
-   table as a new part, so history is never rewritten;
+   table as a new part, so history is not rewritten on every run (past
+   ``MAX_PARTS`` parts the table is compacted into one new folder);
 2. visitor and pair-count increments are added to the stored counts;
 3. pair stats are recomputed from the merged counts;
 4. only items whose scores can have changed are re-ranked.
@@ -28,6 +29,10 @@ from coview.sources.log import read_page_views, time_window
 from coview.sources.store import Snapshot, SnapshotStore
 
 
+# Parts an append-only table may have before a refresh compacts it into one.
+MAX_PARTS = 32
+
+
 def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
             block: int = S.PAIR_BLOCK, marks: dict[str, int] | None = None,
             note: str = "refresh") -> Snapshot:
@@ -39,6 +44,10 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
     history = base.read("interactions")
     w = store.begin(base=base)
     delta = w.append("interactions", D.new_interactions(batch, history))
+    if len(w.tables["interactions"]) > MAX_PARTS:
+        # One new folder holding every part; the old parts stay as they are
+        # for readers of earlier versions.
+        w.write("interactions", w.read("interactions"))
 
     vis_inc = D.delta_visitors(delta)
     pair_inc = w.write("pair_increments", D.delta_pair_increments(delta, history, block))

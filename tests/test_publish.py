@@ -22,7 +22,8 @@ def test_publish_replaces_generated_rows_only(spark, scratch):
     second = P.publish(spark, recs, scratch)
     assert (second.n_deleted, second.n_inserted) == (8, 8)
     again = second.snapshot.read("relations")
-    strip = lambda df: sorted(map(tuple, df.drop("id").collect()))
+    def strip(df):
+        return sorted(map(tuple, df.drop("id").collect()))
     assert strip(again) == strip(table)
     assert again.select("id").distinct().count() == 9
 

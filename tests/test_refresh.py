@@ -69,9 +69,12 @@ def test_heavy_user_refresh_with_small_blocks(spark, scratch):
         map(tuple, S.cooccurrence(union).collect()))
 
 
-def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch):
+def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch, monkeypatch):
+    # A low part limit, so the interaction table is compacted along the way.
+    monkeypatch.setattr(RF, "MAX_PARTS", 2)
     z = "+07:00"
-    t = lambda d, h: dt.datetime(2015, 3, d, h, tzinfo=dt.timezone(dt.timedelta(hours=7)))
+    def t(d, h):
+        return dt.datetime(2015, 3, d, h, tzinfo=dt.timezone(dt.timedelta(hours=7)))
     u = "http://shop.example/p/{}/so-sanh.htm"
     rows = [(t(1, 9), u.format(10), "1"), (t(1, 9), u.format(20), "1"),
             (t(2, 9), u.format(30), "1"), (t(2, 10), u.format(30), "2"), (t(2, 11), u.format(10), "2"),
@@ -89,6 +92,7 @@ def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch):
     full = S.recommend(RF.log_interactions(log, None, end))
     assert sorted(map(tuple, snap.read("recommendations").collect())) == sorted(map(tuple, full.collect()))
     assert snap.read("interactions").count() == 8
+    assert len(snap.tables["interactions"]) <= 2
     # Nothing left to do: no new version.
     assert RF.refresh_days(spark, log, scratch, end, z, job="daily").version == 4
 
