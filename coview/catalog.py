@@ -55,6 +55,7 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-view log of the folder, with its five columns."""
     return read_page_views(spark, _path(data_dir, "page_views"))
 
 
@@ -95,14 +96,17 @@ def _delta(spark, data_dir):
 # ------------------------------------------------------------ the log itself
 
 def product_view_filter(spark, data_dir):
+    """Log rows of known visitors on compare pages, before any id parsing."""
     return views.product_view_filter(page_views(spark, data_dir))
 
 
 def tag_product_ids(spark, data_dir):
+    """Every log row with the product id text of its compare-page URI, NULL elsewhere."""
     return views.tag_product_ids(page_views(spark, data_dir))
 
 
 def parse_product_views(spark, data_dir):
+    """Numeric (user, item) rows of all product views, repeats kept."""
     return views.parse_product_views(page_views(spark, data_dir))
 
 
@@ -114,14 +118,17 @@ def quarantine_page_views(spark, data_dir):
 
 
 def page_view_window(spark, data_dir):
+    """Log rows strictly inside the monthly scan's two local-time bounds."""
     return clicks.page_view_window(page_views(spark, data_dir), WINDOW_LO, WINDOW_HI)
 
 
 def day_slice(spark, data_dir):
+    """Log rows of the local day before the anchor time."""
     return clicks.day_slice(page_views(spark, data_dir), DAY_SLICE_ANCHOR, -1, ZONE)
 
 
 def month_slice(spark, data_dir):
+    """Log rows of local March 2015."""
     return clicks.month_slice(page_views(spark, data_dir), 2015, 3, ZONE)
 
 
@@ -142,6 +149,7 @@ def _rebuilt(spark, data_dir, name="rebuild"):
 
 
 def rebuild_recommendations(spark, data_dir):
+    """Full rebuild: each item's ten best neighbours by Jaccard similarity, from a committed snapshot."""
     return _rebuilt(spark, data_dir).read("recommendations")
 
 
@@ -151,22 +159,27 @@ def item_view_counts_by_month(spark, data_dir):
 
 
 def distinct_interactions(spark, data_dir):
+    """The distinct (user, item) table stored by a full rebuild."""
     return _rebuilt(spark, data_dir).read("interactions")
 
 
 def item_visitors(spark, data_dir):
+    """Distinct visitors per item, as stored by a full rebuild."""
     return _rebuilt(spark, data_dir).read("item_visitors")
 
 
 def cooccurrence(spark, data_dir):
+    """Co-visitors per item pair, as stored by a full rebuild."""
     return _rebuilt(spark, data_dir).read("cooccurrence")
 
 
 def pair_stats(spark, data_dir):
+    """Each co-viewed pair with both items' visitor counts, as stored by a full rebuild."""
     return _rebuilt(spark, data_dir).read("pair_stats")
 
 
 def item_pairs(spark, data_dir):
+    """Per user, every unordered pair of two different items the user viewed."""
     return S.item_pairs(_interactions(spark, data_dir))
 
 
@@ -176,10 +189,12 @@ def _stats(spark, data_dir):
 
 
 def jaccard_scores(spark, data_dir):
+    """Jaccard score of every co-viewed pair."""
     return S.jaccard_scores(_stats(spark, data_dir))
 
 
 def symmetric_scores(spark, data_dir):
+    """Every scored pair in both directions."""
     return S.symmetric_scores(S.jaccard_scores(_stats(spark, data_dir)))
 
 
@@ -203,6 +218,7 @@ def monthly_recommendations(spark, data_dir):
 
 
 def union_pair_tables(spark, data_dir):
+    """Pair stats united by column name with a two-column pair-key table; absent counts are NULL."""
     stats = _stats(spark, data_dir)
     return stats.unionByName(stats.select("id1", "id2"), allowMissingColumns=True)
 
@@ -214,10 +230,12 @@ def _adjacency(spark, data_dir):
 
 
 def item_users(spark, data_dir):
+    """Each item's sorted visitor list, stored with the interactions."""
     return _adjacency(spark, data_dir).read("item_users")
 
 
 def user_items(spark, data_dir):
+    """Each user's sorted item list, stored with the interactions."""
     return _adjacency(spark, data_dir).read("user_items")
 
 
@@ -230,10 +248,12 @@ def export_item_user_text(spark, data_dir):
 
 
 def export_user_item_text(spark, data_dir):
+    """User-items lists as text, each id followed by a comma."""
     return adjacency.export_id_lists(adjacency.user_items(_interactions(spark, data_dir)), "user_id", "item_ids")
 
 
 def import_legacy_lists(spark, data_dir):
+    """Stored comma-separated visitor lists turned into integer arrays."""
     legacy = _table(spark, data_dir, "legacy_item_lists", None).select("id", "list")
     return adjacency.import_id_lists(legacy)
 
@@ -243,16 +263,19 @@ def _lines(spark, data_dir):
 
 
 def parse_interaction_lines(spark, data_dir):
+    """Distinct numeric interactions of the text interaction log; malformed lines dropped."""
     snap, rejected = RB.rebuild_from_lines(spark, _lines(spark, data_dir), run_folder(spark, "lines"), K)
     log_.info("interaction lines rejected: %d", rejected)
     return snap.read("interactions")
 
 
 def interaction_lines_quarantine(spark, data_dir):
+    """Lines of the text interaction log that give no interaction, with the reason."""
     return views.interaction_lines_quarantine(_lines(spark, data_dir))
 
 
 def rebuild_from_interaction_lines(spark, data_dir):
+    """Full rebuild starting from the text interaction log."""
     snap, rejected = RB.rebuild_from_lines(spark, _lines(spark, data_dir), run_folder(spark, "lines"), K)
     log_.info("interaction lines rejected: %d", rejected)
     return snap.read("recommendations")
@@ -261,6 +284,7 @@ def rebuild_from_interaction_lines(spark, data_dir):
 # -------------------------------------------------------------- incremental
 
 def new_interactions(spark, data_dir):
+    """Interactions from the cut on that the history before it lacks."""
     return _delta(spark, data_dir)[1]
 
 
@@ -277,39 +301,47 @@ def append_interactions(spark, data_dir):
 
 
 def delta_user_items(spark, data_dir):
+    """Each batch user's items that are new for that user."""
     return D.delta_user_items(_delta(spark, data_dir)[1])
 
 
 def delta_visitors(spark, data_dir):
+    """New visitors per item from the batch."""
     return D.delta_visitors(_delta(spark, data_dir)[1])
 
 
 def delta_pair_increments(spark, data_dir):
+    """Growth of each pair's co-view count from the batch, smaller id first."""
     history, delta = _delta(spark, data_dir)
     return D.delta_pair_increments(delta, history)
 
 
 def delta_pair_increments_directed(spark, data_dir):
+    """The pair-count growth from the batch, listed in both directions."""
     history, delta = _delta(spark, data_dir)
     return D.directed(D.delta_pair_increments(delta, history))
 
 
 def merge_cooccurrence(spark, data_dir):
+    """Stored pair counts plus the batch's increments."""
     history, delta = _delta(spark, data_dir)
     return D.merge_cooccurrence(S.cooccurrence(history), D.delta_pair_increments(delta, history))
 
 
 def merge_item_visitors(spark, data_dir):
+    """Stored visitor counts plus the batch's new visitors."""
     history, delta = _delta(spark, data_dir)
     return D.merge_item_visitors(S.item_visitors(history), D.delta_visitors(delta))
 
 
 def merge_user_items(spark, data_dir):
+    """Each user's stored item list united with the user's new items."""
     history, delta = _delta(spark, data_dir)
     return D.merge_user_items(adjacency.user_items(history), D.delta_user_items(delta))
 
 
 def refresh_pair_stats(spark, data_dir):
+    """Pair counts and both visitor counts after folding in the batch."""
     history, delta = _delta(spark, data_dir)
     visitors = D.merge_item_visitors(S.item_visitors(history), D.delta_visitors(delta))
     cooc = D.merge_cooccurrence(S.cooccurrence(history), D.delta_pair_increments(delta, history))
@@ -330,6 +362,7 @@ def refresh_recommendations(spark, data_dir):
 
 
 def ingest_since_mark(spark, data_dir):
+    """Interactions viewed from the job's stored mark up to the cut; the mark then moves to the cut."""
     marks = _table(spark, data_dir, "run_marks", schemas.RUN_MARKS)
     snap = RF.ingest_since_mark(spark, page_views(spark, data_dir), run_folder(spark, "ingest"),
                                 INGEST_JOB, INGEST_NOW, marks)
@@ -369,14 +402,17 @@ def url_click_count(spark, data_dir):
 
 
 def url_hit_counts(spark, data_dir):
+    """Hits per exact URI within the monthly scan's window."""
     return clicks.url_hit_counts(clicks.page_view_window(page_views(spark, data_dir), WINDOW_LO, WINDOW_HI))
 
 
 def product_clicks(spark, data_dir):
+    """Click-outs per product key over the whole log."""
     return clicks.product_clicks(page_views(spark, data_dir))
 
 
 def monthly_product_clicks(spark, data_dir):
+    """Click-outs per product key and local month."""
     return clicks.monthly_product_clicks(page_views(spark, data_dir), ZONE)
 
 
@@ -385,6 +421,7 @@ def _partners(spark, data_dir):
 
 
 def partner_click_report(spark, data_dir):
+    """Per partner merchant: listed products that were clicked, and their clicks."""
     return clicks.partner_click_report(clicks.product_clicks(page_views(spark, data_dir)),
                                        _partners(spark, data_dir))
 
@@ -396,11 +433,13 @@ def monthly_partner_click_report(spark, data_dir):
 
 
 def partner_clicked_products(spark, data_dir):
+    """Each partner's clicked listed products with their clicks."""
     return clicks.partner_clicked_products(clicks.product_clicks(page_views(spark, data_dir)),
                                            _partners(spark, data_dir))
 
 
 def product_click_through(spark, data_dir):
+    """Per product: compare-page views, click-outs and their ratio."""
     return clicks.product_click_through(page_views(spark, data_dir))
 
 
@@ -411,23 +450,28 @@ def _terms(spark, data_dir):
 
 
 def search_term_log(spark, data_dir):
+    """One search term per site-search page view."""
     return _terms(spark, data_dir)
 
 
 def search_term_counts(spark, data_dir):
+    """Searches and distinct searchers per term."""
     return search.search_term_counts(_terms(spark, data_dir))
 
 
 def keyword_search_counts(spark, data_dir):
+    """How often each keyword of the keyword table was searched."""
     keywords = _table(spark, data_dir, "search_keywords", schemas.SEARCH_KEYWORDS)
     return search.keyword_search_counts(keywords, _terms(spark, data_dir))
 
 
 def top_search_terms_by_month(spark, data_dir):
+    """The ten most searched terms of each local month."""
     return search.top_search_terms_by_month(_terms(spark, data_dir), 10, ZONE)
 
 
 def approx_search_term_users(spark, data_dir):
+    """Estimated distinct searchers per term from HyperLogLog sketches."""
     return approx.approx_search_term_users(_terms(spark, data_dir))
 
 
@@ -437,6 +481,7 @@ def approx_top_neighbours(spark, data_dir):
 
 
 def approx_item_visitors(spark, data_dir):
+    """Estimated distinct visitors per item from HyperLogLog sketches."""
     return approx.approx_item_visitors(views.parse_product_views(page_views(spark, data_dir)))
 
 
@@ -447,20 +492,24 @@ def _relations(spark, data_dir):
 
 
 def relation_rows(spark, data_dir):
+    """Rebuilt recommendations as rows of the serving relation table."""
     return R.relation_rows(S.recommend(_interactions(spark, data_dir), K))
 
 
 def purge_generated_relations(spark, data_dir):
+    """The serving table with every generated row removed."""
     result = P.purge(spark, run_folder(spark, "serving"), _relations(spark, data_dir))
     log_.info("generated relations deleted: %d", result.n_deleted)
     return result.snapshot.read("relations")
 
 
 def relation_count(spark, data_dir):
+    """Rows of the serving relation table, all types together."""
     return R.relation_count(_relations(spark, data_dir))
 
 
 def relation_counts_by_type(spark, data_dir):
+    """Rows and distinct products of the serving table per relation type."""
     return R.relation_counts_by_type(_relations(spark, data_dir))
 
 
@@ -487,6 +536,7 @@ def _await(query) -> None:
 
 
 def stream_new_interactions(spark, data_dir):
+    """Interactions appended once each as the log streams in."""
     jobs, log = _stream(spark, data_dir)
     folder = run_folder(spark, "stream-interactions")
     _await(jobs.stream_new_interactions(log, f"{folder}/out", f"{folder}/checkpoint"))
@@ -494,6 +544,7 @@ def stream_new_interactions(spark, data_dir):
 
 
 def stream_refresh_recommendations(spark, data_dir):
+    """Recommendations kept current by folding each streamed micro-batch into the snapshot."""
     jobs, log = _stream(spark, data_dir)
     folder = run_folder(spark, "stream-refresh")
     _await(jobs.stream_refresh(log, f"{folder}/snapshot", f"{folder}/checkpoint", K))
@@ -501,6 +552,7 @@ def stream_refresh_recommendations(spark, data_dir):
 
 
 def stream_product_clicks(spark, data_dir):
+    """Running click-outs per product key over the streamed log."""
     jobs, log = _stream(spark, data_dir)
     folder = run_folder(spark, "stream-clicks")
     _await(jobs.stream_product_clicks(log, f"{folder}/out", f"{folder}/checkpoint"))
@@ -508,6 +560,7 @@ def stream_product_clicks(spark, data_dir):
 
 
 def stream_search_term_counts(spark, data_dir):
+    """Running searches per term over the streamed log."""
     jobs, log = _stream(spark, data_dir)
     folder = run_folder(spark, "stream-search")
     _await(jobs.stream_search_term_counts(log, f"{folder}/out", f"{folder}/checkpoint"))
@@ -515,6 +568,7 @@ def stream_search_term_counts(spark, data_dir):
 
 
 def stream_partner_click_report(spark, data_dir):
+    """The partner click report kept current over the streamed log."""
     jobs, log = _stream(spark, data_dir)
     folder = run_folder(spark, "stream-partners")
     _await(jobs.stream_partner_click_report(log, _partners(spark, data_dir), f"{folder}/out",
@@ -523,6 +577,7 @@ def stream_partner_click_report(spark, data_dir):
 
 
 def stream_month_buckets(spark, data_dir):
+    """Streamed log rows filed into local month partitions."""
     jobs, log = _stream(spark, data_dir)
     folder = run_folder(spark, "stream-months")
     _await(jobs.stream_month_buckets(log, f"{folder}/out", f"{folder}/checkpoint", ZONE))
