@@ -11,10 +11,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions.
+# A join side is broadcast only when its size, estimated before the run or
+# measured after a shuffle, is under the broadcast bound; the side tables
+# that qualify (per-item counts of a small catalogue, a batch's users) stay
+# within it, and larger ones fall back to a shuffle join.  On a cluster set
+# spark.sql.shuffle.partitions (or the adaptive initial partition number) to
+# about the largest shuffle divided by the advisory partition size; adaptive
+# execution then merges the partitions that turn out small.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Streaming state (all-time distinct interactions, running counts) lives
     # in RocksDB on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
