@@ -85,3 +85,22 @@ def test_item_view_counts_by_month_uses_local_month(spark):
     ])
     got = views.item_view_counts_by_month(views.parse_product_views(log), "+07:00")
     assert sorted(map(tuple, got.collect())) == [(201502, 10, 1, 1), (201503, 10, 3, 2)]
+
+
+def _scan_of(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.index("FileScan parquet"):].split("\n")[0]
+
+
+def test_reports_push_filters_and_prune_columns(spark, data_root):
+    from coview.sources.log import read_page_views
+    log = read_page_views(spark, f"{data_root}/sf0.001/page_views.parquet")
+    scan = _scan_of(clicks.product_clicks(log))
+    assert "StringContains(uri,direct.htm)" in scan
+    assert "ReadSchema: struct<uri:string>" in scan
+    scan = _scan_of(search.search_term_counts(search.search_term_log(log)))
+    assert "StringContains(uri,/s/)" in scan
+    assert "ReadSchema: struct<uri:string,user_id:string>" in scan
+    scan = _scan_of(views.distinct_interactions(views.parse_product_views(log)))
+    assert "StringEndsWith(uri,so-sanh.htm)" in scan
+    assert "event_ts" not in scan.split("ReadSchema")[1]
