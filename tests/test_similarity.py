@@ -96,3 +96,31 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     # No commit: readers still see version 1.
     assert store.latest().version == 1
     assert recs_of(store.latest().read("recommendations"))[10] == [20, 30]
+
+
+def _brute_force_counts(pairs):
+    users = {}
+    for u, i in set(pairs):
+        users.setdefault(u, set()).add(i)
+    counts = {}
+    for items in users.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return counts
+
+
+def test_salted_counts_match_brute_force_on_random_inputs(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows = st.lists(st.tuples(st.integers(1, 6), st.integers(1, 25)), min_size=0, max_size=80)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows, st.integers(1, 8))
+    def check(pairs, block):
+        got = {(r.id1, r.id2): r.c for r in S.cooccurrence(interactions(spark, sorted(set(pairs))), block).collect()}
+        assert got == _brute_force_counts(pairs)
+
+    check()
