@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm import classifier, exact_dedup, line_dedup, packing, quality_rules
+from coview.llm import (chat, classifier, exact_dedup, language, line_dedup, packing, piece_sampling,
+                        quality_rules)
 from coview.llm.stored import Work
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 # A document stays in the corpus from this score on.
 MIN_QUALITY = 0.3
 
@@ -24,8 +26,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def digest(text) -> F.Column:
@@ -73,3 +75,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = classifier.scores(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and the digest of the text decoded from it."""
+    model = tokenizer_path(PIECE_FILE)
+    encoded = piece_sampling.sampled_pieces(table(spark, data_dir, "documents"), model)
+    return piece_sampling.decoded(encoded, model).select("doc_id", "piece_ids", digest("text").alias("decoded_sha256"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page."""
+    return language.page_languages(table(spark, data_dir, "pages"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as seen by each of its participants, turn by turn."""
+    return chat.perspectives(table(spark, data_dir, "conversations"))
