@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm import (chat, classifier, exact_dedup, language, line_dedup, packing, piece_sampling,
-                        quality_rules)
+from coview.llm import (chat, classifier, exact_dedup, language, line_dedup, near_duplicates, packing,
+                        piece_sampling, quality_rules, repeated_passages)
 from coview.llm.stored import Work
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -42,8 +42,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    work = Work(spark, "packed-pieces")
-    pieces = packing.tokenised_pieces(table(spark, data_dir, "documents"), tokenizer_path())
+    return placed_pieces(table(spark, data_dir, "documents"))
+
+
+def placed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in their sequences, each with the checksum of its ids in their place."""
+    work = Work(docs.sparkSession, "packed-pieces")
+    pieces = packing.tokenised_pieces(docs, tokenizer_path())
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack(work.store("pieces", pieces), work)
 
@@ -61,8 +66,8 @@ def quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> classifier.Model:
     """The quality classifier, trained on labelled documents outside the held-out fifth."""
-    labels = table(spark, data_dir, "labels")
-    return classifier.train(table(spark, data_dir, "documents"), labels, "quality", ~held_out())
+    return classifier.train(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), "quality",
+                            ~held_out())
 
 
 def held_out(id_col: str = "doc_id"):
@@ -92,3 +97,14 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as seen by each of its participants, turn by turn."""
     return chat.perspectives(table(spark, data_dir, "conversations"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and the number of documents it is linked to."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur twice."""
+    left = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
