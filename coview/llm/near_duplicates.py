@@ -188,7 +188,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, n: int = WO
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-met.count() // TASK_ROWS))
     task = F.pmod(F.xxhash64("band", "bucket", "one", "two"), F.lit(tasks)).alias("task")
     kinds = "set long, band int, bucket long, part int, one int, two int"
-    needed = work.store("needed", met.join(sets.select("set", "sign"), "set").groupBy(task).applyInPandas(
+    # These sides grow with the corpus: always a shuffle join, never a broadcast.
+    needed = work.store("needed", met.join(sets.select("set", "sign").hint("merge"), "set").groupBy(task).applyInPandas(
         _needed(bands, rows, similarity), f"{kinds}, sign binary"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +198,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, n: int = WO
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.binary())], names=["set", "grams"])
 
     wanted = needed.select(F.col("set").alias("id")).distinct()
-    full = docs.join(wanted, "id", "left_semi").mapInArrow(grams, "set long, grams binary").dropDuplicates(["set"])
+    full = docs.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(grams, "set long, grams binary").dropDuplicates(["set"])
     full = full.join(sets.select("set", "n", "copies"), "set")
     links = work.store("links", needed.join(full, "set").groupBy(task).applyInPandas(
         _links(bands, rows, similarity), "set long, near long, links long"))
