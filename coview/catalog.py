@@ -44,6 +44,7 @@ CLICK_URL = "http://compare.example/lumexa-dien-ghe-ep-ti-sofa-may-cham-kinh/741
 DAY_SLICE_ANCHOR = clock.local_instant(2015, 3, 1, ZONE, 10)
 DAILY_ANCHOR = clock.local_instant(2015, 3, 21, ZONE, 10)
 INGEST_JOB = "recommendation_refresh"
+REFRESH_JOB = "recommendation_refresh"
 INGEST_NOW = CUT
 DAILY_JOB = "daily_refresh"
 
@@ -377,6 +378,29 @@ def ingest_by_arrival(spark, data_dir):
     return snap.read("batch")
 
 
+def refresh_from_saved_mark(spark, data_dir):
+    """Two runs that continue from the job's saved mark with all rows that reached the log since."""
+    marks = _table(spark, data_dir, "run_marks", schemas.RUN_MARKS)
+    # One small row per job.
+    mark = marks.where(F.col("job_name") == REFRESH_JOB).select("mark_ms").first().mark_ms
+    log, root = page_views(spark, data_dir), run_folder(spark, "from-mark")
+    RB.rebuild(spark, RF.log_interactions(log, None, clock.to_datetime_ms(mark), "logged_ts"), root, K,
+               marks={REFRESH_JOB: mark})
+    for now in (CUT, clock.local_instant(2015, 5, 1, ZONE)):
+        snap = RF.refresh_from_mark(spark, log, root, REFRESH_JOB, now, K)
+    return snap.read("recommendations")
+
+
+def compact_snapshot(spark, data_dir):
+    """The pair counts of a snapshot that eight refreshes have split, after its compaction."""
+    start = clock.local_instant(2015, 3, 25, ZONE)
+    root = _history_snapshot(spark, data_dir, start, "compact", DAILY_JOB)
+    log = page_views(spark, data_dir)
+    RF.refresh_days(spark, log, root, CUT, ZONE, K, DAILY_JOB)
+    RF.refresh(spark, root, RF.log_interactions(log, CUT, None), K)
+    return RF.compact(spark, root).read("cooccurrence")
+
+
 def daily_refresh_recommendations(spark, data_dir):
     """Snapshot of the days before 2015-03-20 (local), refreshed with that day."""
     day_lo, _ = clock.day_bounds(DAILY_ANCHOR, -1, ZONE)
@@ -398,7 +422,10 @@ def iterative_daily_refresh(spark, data_dir):
 def url_click_count(spark, data_dir):
     """Hits on the click-out URL within the monthly scan's window, as one row."""
     window = clicks.page_view_window(page_views(spark, data_dir), WINDOW_LO, WINDOW_HI)
-    return clicks.url_hit_count(window, CLICK_URL)
+    counted = clicks.url_hit_count(window, CLICK_URL)
+    n_hits = counted.first().n_hits
+    log_.info("%d hits on %s", n_hits, CLICK_URL)
+    return spark.createDataFrame([(n_hits,)], counted.schema)
 
 
 def url_hit_counts(spark, data_dir):

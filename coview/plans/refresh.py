@@ -4,8 +4,8 @@ A refresh reads the newest committed version, folds a batch of
 interactions into it and commits a new complete version:
 
 1. delta = batch rows history lacks; it is appended to the interaction
-   table as a new part, so history is not rewritten on every run (past
-   ``MAX_PARTS`` parts the table is compacted into one new folder);
+   table as a new part, so history is not rewritten on every run
+   (``compact`` puts the parts together, as a job of its own);
 2. visitor and pair-count increments are added to the stored counts;
 3. pair stats are recomputed from the merged counts;
 4. only items whose scores can have changed are re-ranked.
@@ -29,10 +29,6 @@ from coview.sources.log import read_page_views, time_window
 from coview.sources.store import Snapshot, SnapshotStore
 
 
-# Parts an append-only table may have before a refresh compacts it into one.
-MAX_PARTS = 32
-
-
 def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
             block: int = S.PAIR_BLOCK, marks: dict[str, int] | None = None,
             note: str = "refresh") -> Snapshot:
@@ -44,10 +40,6 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
     history = base.read("interactions")
     w = store.begin(base=base)
     delta = w.append("interactions", D.new_interactions(batch, history))
-    if len(w.tables["interactions"]) > MAX_PARTS:
-        # One new folder holding every part; the old parts stay as they are
-        # for readers of earlier versions.
-        w.write("interactions", w.read("interactions"))
 
     vis_inc = D.delta_visitors(delta)
     pair_inc = w.write("pair_increments", D.delta_pair_increments(delta, history, block))
@@ -61,6 +53,39 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
     return w.commit(note)
 
 
+def compact(spark: SparkSession, root: str, files: int = 1) -> Snapshot:
+    """Rewrite every table of the newest snapshot in ``files`` files at most, and commit them as a new one.
+
+    Rows stay the same.  The old files remain for readers of earlier versions,
+    and the commit is refused if another run has committed meanwhile.
+    """
+    store = SnapshotStore(spark, root)
+    base = store.latest()
+    if base is None:
+        raise FileNotFoundError(f"no committed snapshot under {root}")
+    w = store.begin(base=base)
+    for name in base.tables:
+        w.write(name, base.read(name).coalesce(files))
+    return w.commit("compact")
+
+
+def refresh_from_mark(spark: SparkSession, log: DataFrame, root: str, job: str, now: dt.datetime,
+                      k: int = S.TOP_K, block: int = S.PAIR_BLOCK) -> Snapshot:
+    """Fold in every row that reached the log from the job's saved mark up to ``now``; save ``now`` as the mark.
+
+    Rows are taken by arrival, so a late event counts, and counts once.  Data and
+    mark are committed together.  A ``now`` that is not after the mark changes nothing.
+    """
+    base = SnapshotStore(spark, root).latest()
+    if base is None or job not in base.marks:
+        raise FileNotFoundError(f"no snapshot with a mark for {job} under {root}")
+    now_ms = clock.to_micros(now) // 1000
+    if now_ms <= base.marks[job]:
+        return base
+    batch = log_interactions(log, clock.to_datetime_ms(base.marks[job]), now, "logged_ts")
+    return refresh(spark, root, batch, k, block, marks={job: now_ms}, note=f"{job} up to {now_ms}")
+
+
 def log_interactions(log: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None,
                      time_column: str = "event_ts") -> DataFrame:
     """Distinct interactions of the product views with lo <= time_column < hi."""
@@ -100,11 +125,18 @@ def ingest_since_mark(spark: SparkSession, log: DataFrame, root: str, job: str,
 def daily_refresh(spark: SparkSession, log: DataFrame, root: str, anchor: dt.datetime,
                   offset_days: int = -1, tz: str = clock.SITE_ZONE, k: int = S.TOP_K,
                   job: str = "daily_refresh", block: int = S.PAIR_BLOCK) -> Snapshot:
-    """Refresh with one local day's product views (anchor's date + offset); mark = the day's end."""
+    """Refresh with one local day's product views (anchor's date + offset); mark = the day's end.
+
+    Days between the job's mark and that day, missed by earlier runs, are folded
+    in with it.  A day run again leaves a later mark where it is.
+    """
     lo, hi = clock.day_bounds(anchor, offset_days, tz)
-    batch = log_interactions(log, lo, hi)
-    return refresh(spark, root, batch, k, block, marks={job: clock.to_micros(hi) // 1000},
-                   note=f"daily {lo.date()}")
+    latest = SnapshotStore(spark, root).latest()
+    mark = latest.marks.get(job) if latest else None
+    hi_ms = clock.to_micros(hi) // 1000
+    since = lo if mark is None else min(lo, clock.to_datetime_ms(mark))
+    return refresh(spark, root, log_interactions(log, since, hi), k, block,
+                   marks={job: hi_ms if mark is None else max(mark, hi_ms)}, note=f"daily {lo.date()}")
 
 
 def refresh_days(spark: SparkSession, log: DataFrame, root: str, until: dt.datetime,

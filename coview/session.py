@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,22 +44,11 @@ def build_session(master: str | None = None, app: str = "coview", conf: dict | N
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Where it is unset and Spark runs in local mode (tests, a laptop), a fresh
-    local folder is created and set; on a cluster an unset value is an error,
-    because a machine-local folder is not visible to every executor.
-    """
+    """The shared folder named in ``spark.checkpoint.dir``, which has to be set before the session starts."""
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    if value:
-        return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    value = tempfile.mkdtemp(prefix="coview-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    if not value:
+        raise RuntimeError(f"start the session with {CHECKPOINT_CONF}: a folder that all machines share")
+    return value.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

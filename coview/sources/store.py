@@ -69,7 +69,9 @@ class SnapshotStore:
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest(self) -> Snapshot | None:
@@ -137,8 +139,14 @@ class SnapshotWriter:
         self.marks[job] = int(mark_ms)
 
     def commit(self, note: str = "") -> Snapshot:
-        """Append the commit row; only now does the version become visible."""
+        """Append the commit row; only now does the version become visible.
+
+        Refused if another writer has committed since this one began.
+        """
         spark = self.store.spark
+        latest = self.store.latest()
+        if (latest.version if latest else 0) != self.version - 1:
+            raise RuntimeError(f"{self.store.root} has a newer version than this run started from; run it again")
         row = (self.version, int(time.time() * 1000), self.tables, self.marks, note)
         spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.store.commit_path)

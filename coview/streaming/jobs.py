@@ -34,8 +34,6 @@ from coview.operators import clicks, search, similarity as S, views
 from coview.plans import rebuild as RB, refresh as RF
 from coview.sources.store import SnapshotStore
 
-STREAM_MARK = "stream_batch"
-
 
 def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                     fmt: str = "parquet") -> DataFrame:
@@ -64,17 +62,16 @@ def stream_new_interactions(log: DataFrame, output: str, checkpoint: str,
 
 def fold_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
                k: int = S.TOP_K, block: int = S.PAIR_BLOCK) -> None:
-    """Fold one micro-batch of interactions into the snapshot under ``root`` exactly once."""
-    store = SnapshotStore(spark, root)
-    latest = store.latest()
-    if latest is not None and latest.marks.get(STREAM_MARK, -1) >= batch_id:
-        return  # already committed: a replay after a stop
+    """Fold one micro-batch of interactions into the snapshot under ``root``.
+
+    A batch that comes again, after a stop or from a new checkpoint, holds no
+    interaction that the snapshot lacks, so it changes no row.
+    """
     inter = views.distinct_interactions(batch)
-    marks = {STREAM_MARK: batch_id}
-    if latest is None:
-        RB.rebuild(spark, inter, root, k, block, marks=marks, note=f"stream batch {batch_id}")
+    if SnapshotStore(spark, root).latest() is None:
+        RB.rebuild(spark, inter, root, k, block, note=f"stream batch {batch_id}")
     else:
-        RF.refresh(spark, root, inter, k, block, marks=marks, note=f"stream batch {batch_id}")
+        RF.refresh(spark, root, inter, k, block, note=f"stream batch {batch_id}")
 
 
 def stream_refresh(log: DataFrame, root: str, checkpoint: str, k: int = S.TOP_K,

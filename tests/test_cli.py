@@ -33,3 +33,11 @@ def test_cli_rejects_unknown_job(data_root):
     bad = _run("no_such_job", data_root, "/nonexistent/out")
     assert bad.returncode != 0
     assert "invalid choice" in bad.stderr
+
+
+def test_cli_stores_tables_in_the_work_folder(data_root):
+    top = tempfile.mkdtemp(prefix="cli-")
+    data, out, work = os.path.join(data_root, "sf0.001"), os.path.join(top, "out"), os.path.join(top, "work")
+    done = _run("rebuild_recommendations", data, out, "--work", work)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert pq.read_table(out).num_rows > 0 and os.listdir(os.path.join(work, "runs"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from conftest import interactions, make_log
 from pyspark.sql import functions as F
 
@@ -69,9 +71,7 @@ def test_heavy_user_refresh_with_small_blocks(spark, scratch):
         map(tuple, S.cooccurrence(union).collect()))
 
 
-def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch, monkeypatch):
-    # A low part limit, so the interaction table is compacted along the way.
-    monkeypatch.setattr(RF, "MAX_PARTS", 2)
+def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch):
     z = "+07:00"
     def t(d, h):
         return dt.datetime(2015, 3, d, h, tzinfo=dt.timezone(dt.timedelta(hours=7)))
@@ -92,9 +92,12 @@ def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch, monkeypat
     full = S.recommend(RF.log_interactions(log, None, end))
     assert sorted(map(tuple, snap.read("recommendations").collect())) == sorted(map(tuple, full.collect()))
     assert snap.read("interactions").count() == 8
-    assert len(snap.tables["interactions"]) <= 2
+    before = {t: sorted(map(tuple, snap.read(t).collect())) for t in snap.tables}
+    compacted = RF.compact(spark, scratch)
+    assert {t: sorted(map(tuple, compacted.read(t).collect())) for t in compacted.tables} == before
+    assert all(len(folders) == 1 for folders in compacted.tables.values())
     # Nothing left to do: no new version.
-    assert RF.refresh_days(spark, log, scratch, end, z, job="daily").version == 4
+    assert RF.refresh_days(spark, log, scratch, end, z, job="daily").version == 5
 
 
 def test_ingest_since_mark(spark, scratch):
@@ -135,3 +138,46 @@ def test_ingest_by_arrival_takes_late_rows_once(spark, scratch):
     # By event time the late row would have been missed by both runs.
     by_event = RF.ingest_since_mark(spark, log, scratch + "-event", "job", mark + 2 * day, marks)
     assert (7, 2) not in {tuple(r) for r in by_event.read("batch").collect()}
+
+
+def _shop_log(spark):
+    """Made-up views on five days; the row of 2 March reached the log on 4 March."""
+    zone = dt.timezone(dt.timedelta(hours=7))
+    u = "http://shop.example/p/{}/so-sanh.htm"
+    rows = [(dt.datetime(2015, 3, d, 9, tzinfo=zone), u.format(i), v) for d, i, v in
+            [(1, 10, "1"), (1, 20, "1"), (2, 30, "1"), (3, 30, "2"), (3, 10, "2"), (4, 20, "2"), (5, 40, "1")]]
+    late = F.when(F.dayofmonth("event_ts") == 2, F.col("event_ts") + F.expr("INTERVAL 2 DAYS"))
+    return make_log(spark, rows).withColumn("logged_ts", F.coalesce(late, "event_ts")), zone
+
+
+def test_daily_refresh_folds_in_missed_days_and_never_lowers_the_mark(spark, scratch):
+    log, zone = _shop_log(spark)
+    start = dt.datetime(2015, 3, 2, tzinfo=zone)
+    RB.rebuild(spark, RF.log_interactions(log, None, start), scratch, marks={"daily": int(start.timestamp() * 1000)})
+    snap = RF.daily_refresh(spark, log, scratch, dt.datetime(2015, 3, 4, 8, tzinfo=zone), 0, "+07:00", job="daily")
+    full = S.recommend(RF.log_interactions(log, None, dt.datetime(2015, 3, 5, tzinfo=zone)))
+    assert sorted(map(tuple, snap.read("recommendations").collect())) == sorted(map(tuple, full.collect()))
+    again = RF.daily_refresh(spark, log, scratch, dt.datetime(2015, 3, 3, 8, tzinfo=zone), 0, "+07:00", job="daily")
+    assert again.marks == snap.marks
+
+
+def test_refresh_from_mark_counts_late_rows_once(spark, scratch):
+    log, zone = _shop_log(spark)
+    mark = dt.datetime(2015, 3, 3, tzinfo=zone)
+    RB.rebuild(spark, RF.log_interactions(log, None, mark, "logged_ts"), scratch,
+               marks={"job": int(mark.timestamp() * 1000)})
+    for day in (4, 5, 4):
+        snap = RF.refresh_from_mark(spark, log, scratch, "job", dt.datetime(2015, 3, day, tzinfo=zone))
+    assert snap.version == 3 and snap.marks["job"] == int(dt.datetime(2015, 3, 5, tzinfo=zone).timestamp() * 1000)
+    full = S.recommend(RF.log_interactions(log, None, dt.datetime(2015, 3, 5, tzinfo=zone), "logged_ts"))
+    assert snap.read("interactions").count() == 6
+    assert sorted(map(tuple, snap.read("recommendations").collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_second_writer_is_refused(spark, scratch):
+    RB.rebuild(spark, interactions(spark, [(1, 1), (1, 2)]), scratch)
+    store = SnapshotStore(spark, scratch)
+    first, second = store.begin(base=store.latest()), store.begin(base=store.latest())
+    first.commit()
+    with pytest.raises(RuntimeError, match="newer version"):
+        second.commit()

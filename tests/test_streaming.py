@@ -88,8 +88,12 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch):
     assert sorted(map(tuple, months.collect())) == sorted(map(tuple, clicks.with_month(log).collect()))
 
 
-def test_replayed_micro_batch_is_skipped(spark, scratch):
+def test_replayed_micro_batch_changes_nothing_and_a_new_checkpoint_loses_nothing(spark, scratch):
     inter = spark.createDataFrame([(1, 10), (1, 20)], schemas.INTERACTIONS)
     jobs.fold_batch(spark, scratch, inter, 0)
+    first = SnapshotStore(spark, scratch).latest().read("recommendations").collect()
     jobs.fold_batch(spark, scratch, inter, 0)
-    assert SnapshotStore(spark, scratch).latest().version == 1
+    assert sorted(SnapshotStore(spark, scratch).latest().read("recommendations").collect()) == sorted(first)
+    # A new checkpoint numbers its batches from 0 again; its rows are new all the same.
+    jobs.fold_batch(spark, scratch, spark.createDataFrame([(1, 30), (2, 30)], schemas.INTERACTIONS), 0)
+    assert SnapshotStore(spark, scratch).latest().read("interactions").count() == 4
