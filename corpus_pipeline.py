@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from coview.llm import classifier, exact_dedup, near_duplicates, queries, repeated_passages
 from coview.llm.stored import Work
@@ -33,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(kept: pd.Series) -> pd.Series:
     """Text of the bytes that are left; characters that were cut in two go."""
     return kept.map(lambda b: b.decode(errors="ignore"))
