@@ -134,8 +134,23 @@ def _needed(bands: int, rows: int, similarity: float):
     return run
 
 
+def _smallest_reached(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """The smallest name that each row of a symmetric matrix of links can reach."""
+    found, unseen = names.copy(), linked.any(1)
+    for k in np.argsort(names, kind="stable"):
+        front = np.array([k]) if unseen[k] else np.zeros(0, np.int64)
+        while len(front):
+            unseen[front] = False
+            found[front] = names[k]
+            front = np.flatnonzero(linked[front].any(0) & unseen)
+    return found
+
+
 def _links(bands: int, rows: int, similarity: float):
-    """For each set of a block pair, how many documents it is linked to here, and the first set of its links."""
+    """For each set of a block pair, how many documents it is linked to here, and the first set it can reach here.
+
+    These edges join the same sets as all links of the block do, with one row for each set.
+    """
     def run(task: pd.DataFrame) -> pd.DataFrame:
         out = []
         for b, pairs in _buckets(task):
@@ -146,7 +161,7 @@ def _links(bands: int, rows: int, similarity: float):
             linked = pairs & (common * (1 + similarity) >= similarity * (n[:, None] + n) - 1e-6)
             on = linked.any(1)
             if on.any():
-                near = np.where(linked, b["set"].to_numpy(), np.iinfo(np.int64).max).min(1)
+                near = _smallest_reached(linked, b["set"].to_numpy())
                 out.append(pd.DataFrame({"set": b["set"][on], "near": near[on],
                                          "links": (linked @ b.copies.to_numpy())[on]}))
         return pd.concat(out) if out else pd.DataFrame({"set": [], "near": [], "links": []})

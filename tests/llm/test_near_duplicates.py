@@ -49,6 +49,18 @@ def test_matches_brute_force(spark, monkeypatch, block):
     assert got == brute_force(rows)
 
 
+def test_chains_of_versions_stay_one_class(spark):
+    # Made-up chains: each version is similar to the next one only, and ids are in no order.
+    texts = []
+    for g in range(40):
+        words = [f"g{g}w{k}" for k in range(220)]
+        texts += [" ".join(words[10 * v:10 * v + 104]) for v in range(12)]
+    random.Random(5).shuffle(texts)
+    rows = list(enumerate(texts))
+    found = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.9999).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == brute_force(rows)
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert N.near_duplicates(spark.createDataFrame([], schema)).count() == 0
