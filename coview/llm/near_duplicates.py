@@ -99,7 +99,7 @@ def _overlaps(grams: list[np.ndarray]) -> np.ndarray:
     who, code = who[on], place[code[on]]
     order = np.argsort(code, kind="stable")
     who, code = who[order], code[order]
-    out = np.zeros((len(grams), len(grams)), np.float32)
+    out = np.zeros((len(grams), len(grams)))  # whole numbers of any size, and exact products with them
     step = max(256, (32 << 20) // (4 * len(grams)))  # 32 MB of the incidence matrix at a time
     for a in range(0, int(shared.sum()), step):
         i, j = np.searchsorted(code, [a, a + step])

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from coview.llm import near_duplicates as N
@@ -61,6 +63,18 @@ def test_chains_of_versions_stay_one_class(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == brute_force(rows)
 
 
+def test_pairs_at_the_limit_are_linked():
+    # Made-up sets in one bucket: 4 m of 5 m n-grams in common is a similarity of exactly 0.8.
+    refused = []
+    for m in range(1, 1500):
+        grams = [np.arange(k * m, dtype=np.uint64).tobytes() for k in (4, 5)]
+        pair = pd.DataFrame({"set": [1, 2], "band": 0, "bucket": 0, "part": 0, "one": 0, "two": 0, "copies": 1,
+                             "n": [4 * m, 5 * m], "sign": [bytes(20)] * 2, "grams": grams})
+        if len(N._links(1, 10, 0.8)(pair)) != 2:
+            refused.append(m)
+    assert refused == []
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert N.near_duplicates(spark.createDataFrame([], schema)).count() == 0
