@@ -31,6 +31,17 @@ def test_evidence_is_fused(spark):
     assert found[1000] == "de" and found[1003] == "fr"
 
 
+def test_rare_languages_are_answers_too(spark):
+    # Made-up languages, more than one block of them: each has its own code and words.
+    codes = [a + b for a in "abcdefghijklmnop" for b in "abcdefghijklmn"]
+    rows = [(3 * k + i, f"https://{c}.example/{i}", f'<html lang="{c}"><p>' + " ".join(f"{c}{w}{c}" for w in "uvwxyz") * 4)
+            for k, c in enumerate(codes) for i in range(3 if k < 200 else 2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = language.page_languages(pages).collect()
+    assert len(codes) > 200 and len(found) == len(rows)
+    assert [r for r in found if not r.language == r.text_language == r.declared] == []
+
+
 def test_no_pages_and_nothing_declared(spark):
     schema = "page_id long, url string, html string"
     assert language.page_languages(spark.createDataFrame([], schema)).count() == 0
