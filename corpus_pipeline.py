@@ -2,6 +2,7 @@
 
 Each stage takes what the one before it kept, so it can be run, stored and
 restarted on its own.  All but the last return the columns of ``documents``.
+Ids may be missing or occur twice: stages tell rows apart by a number of their own.
 """
 
 from __future__ import annotations
@@ -15,23 +16,38 @@ from coview.llm import classifier, exact_dedup, near_duplicates, queries, repeat
 from coview.llm.stored import Work
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a different number ``_row`` for every row."""
+    return Work(docs.sparkSession, "corpus-rows").store("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest id of each group in ``groups`` (_row, group); one without an id if there is no other."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+
+
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
-    model = classifier.train(docs, queries.table(spark, data_dir, "labels"), "quality", ~queries.held_out())
-    good = classifier.scores(docs, model).where(F.col("score") >= queries.MIN_QUALITY)
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    model = classifier.train(rows, queries.table(spark, data_dir, "labels"), "quality", ~queries.held_out())
+    good = classifier.scores(rows, model, "_row").where(F.col("score") >= queries.MIN_QUALITY)
+    return rows.join(good.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    copies = exact_dedup.exact_duplicates(rows, "_row").select("_row", F.col("keep_id").alias("group"))
+    return first_of_each(rows, copies).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    classes = near_duplicates.near_duplicates(rows, id_col="_row").select("_row", F.col("class_id").alias("group"))
+    return first_of_each(rows, classes).select(docs.columns)
 
 
 @F.pandas_udf(StringType())
@@ -42,8 +58,9 @@ def whole_characters(kept: pd.Series) -> pd.Series:
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that occur twice; one that has nothing else is left empty."""
-    left = repeated_passages.remove_repeated(docs).select("doc_id", whole_characters("kept").alias("text"))
-    return (docs.drop("text", "n_chars").join(left, "doc_id")
+    rows = numbered(docs)
+    left = repeated_passages.remove_repeated(rows, id_col="_row").select("_row", whole_characters("kept").alias("text"))
+    return (rows.drop("text", "n_chars").join(left, "_row")
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
