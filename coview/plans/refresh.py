@@ -53,10 +53,10 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
     return w.commit(note)
 
 
-def compact(spark: SparkSession, root: str, files: int = 1) -> Snapshot:
-    """Rewrite every table of the newest snapshot in ``files`` files at most, and commit them as a new one.
+def compact(spark: SparkSession, root: str) -> Snapshot:
+    """Rewrite every table of the newest snapshot in few files, and commit them as a new one.
 
-    Rows stay the same.  The old files remain for readers of earlier versions,
+    Adaptive execution sizes the files, so a large table is written by many tasks.  Rows stay the same.  The old files remain for readers of earlier versions,
     and the commit is refused if another run has committed meanwhile.
     """
     store = SnapshotStore(spark, root)
@@ -65,7 +65,7 @@ def compact(spark: SparkSession, root: str, files: int = 1) -> Snapshot:
         raise FileNotFoundError(f"no committed snapshot under {root}")
     w = store.begin(base=base)
     for name in base.tables:
-        w.write(name, base.read(name).coalesce(files))
+        w.write(name, base.read(name).hint("rebalance"))
     return w.commit("compact")
 
 

@@ -96,10 +96,25 @@ def test_daily_refresh_resumes_without_repeating_a_day(spark, scratch):
     compacted = RF.compact(spark, scratch)
     assert {t: sorted(map(tuple, compacted.read(t).collect())) for t in compacted.tables} == before
     assert all(len(folders) == 1 for folders in compacted.tables.values())
+    assert all(len(compacted.read(t).inputFiles()) <= 1 for t in compacted.tables)
     # Nothing left to do: no new version.
     assert RF.refresh_days(spark, log, scratch, end, z, job="daily").version == 5
 
 
+def test_compaction_of_a_large_table_is_spread(spark, scratch):
+    w = SnapshotStore(spark, scratch).begin()
+    w.write("numbers", spark.range(2_000_000).coalesce(1))
+    w.commit()
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "2m")
+    try:
+        numbers = RF.compact(spark, scratch).read("numbers")
+    finally:
+        spark.conf.set(size, usual)
+    assert len(numbers.inputFiles()) > 1 and numbers.distinct().count() == 2_000_000
+
+
 def test_ingest_since_mark(spark, scratch):
     u = "http://shop.example/p/{}/so-sanh.htm"
     base = dt.datetime(2015, 3, 1, tzinfo=dt.UTC)
