@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm import (chat, classifier, exact_dedup, language, line_dedup, near_duplicates, packing,
+from coview.llm import (chat, classifier, exact_dedup, language, line_dedup, manifest, near_duplicates, packing,
                         piece_sampling, quality_rules, repeated_passages)
 from coview.llm.stored import Work
 
@@ -108,3 +108,16 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur twice."""
     left = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in the manifest of all documents, checked for a copy in which some lengths are wrong.
+
+    The checked copy says one character more for a seventh of the documents, chosen by
+    checksum, so the report also shows that such a change is found.
+    """
+    docs = table(spark, data_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    leaf, tampered = (manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
+                      for n in (F.col("n_chars"), F.col("n_chars") + 1))
+    return manifest.verified(docs, leaf, F.when(changed, tampered).otherwise(leaf), "lang", "doc_id")
