@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm import (chat, classifier, exact_dedup, hard_negatives, language, line_dedup, manifest,
-                        near_duplicates, packing, piece_sampling, quality_rules, repeated_passages)
+from coview.llm import (chat, classifier, exact_dedup, hard_negatives, language, line_dedup, lm_scoring,
+                        manifest, near_duplicates, packing, piece_sampling, quality_rules, repeated_passages)
 from coview.llm.stored import Work
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -130,3 +130,9 @@ def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(hard_negatives.exact_vectors(vectors, "vec_id", label, "embedding"),
                                          F.col("id") % 100 == 0)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the attention model, a tenth being held out."""
+    return lm_scoring.scores(table(spark, data_dir, "documents"), tokenizer_path(),
+                             F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
