@@ -2,41 +2,42 @@
 
 Layout under ``root``::
 
-    _commits/                 one Parquet row per committed version
+    _commits/v<version>.json      one small file per committed version
     v<version>-<token>/<table>/   the files written by that attempt
 
-A writer puts every table of a new version into a fresh folder and appends
-the commit row last.  Readers look only at committed versions, so a run that
+A writer puts every table of a new version into a fresh folder and adds the
+commit file last.  Readers look only at committed versions, so a run that
 stops before its commit leaves the previous snapshot intact and can simply
 be rerun; nothing is ever overwritten, and no run writes where it reads.
-The commit row also carries the progress marks of the jobs that fed the
+The commit file also carries the progress marks of the jobs that fed the
 snapshot, so a mark moves exactly when the data it covers is committed.
 
+The version after a base can be committed once: the commit file is written
+under another name and renamed to the version's, which fails if that exists.
+Of two runs that started from one base, the later one is therefore refused
+and can be rerun.  HDFS renames in one step; a store that does not needs one
+writer at a time.
+
 A table of a version is a list of folders: an append-only table such as
 ``interactions`` grows by adding the folder of a batch's new rows instead of
-rewriting the history.  One writer per root is assumed.
+rewriting the history.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from coview import schemas
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("committed_ms", T.LongType()),
-    T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-    T.StructField("marks", T.MapType(T.StringType(), T.LongType())),
-    T.StructField("note", T.StringType()),
-])
+# Version folders that this process has made: the only ones it may delete.
+_made: set[str] = set()
 
 
 @dataclass
@@ -66,33 +67,83 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame | None:
+    def _path(self, path: str):
+        """A path and its file system, which is the one that Spark reads and writes it with."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop, hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """The committed versions, oldest first."""
+        folder, files = self._path(self.commit_path)
+        if not files.exists(folder):
+            return []
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        return sorted(int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json"))
+
+    def version(self, number: int) -> Snapshot:
+        path, files = self._path(self._commit_file(number))
+        stream = files.open(path)
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+            commit = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Snapshot(self.spark, self.root, number, commit["tables"], commit["marks"])
 
     def latest(self) -> Snapshot | None:
         """The newest committed version, or None for an empty store."""
-        log = self.commits()
-        if log is None:
-            return None
-        # The commit log holds one small row per version.
-        rows = log.orderBy(F.desc("version")).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Snapshot(self.spark, self.root, r.version, dict(r.tables or {}), dict(r.marks or {}))
+        versions = self.versions()
+        return self.version(versions[-1]) if versions else None
 
     def begin(self, base: Snapshot | None = None, require_empty: bool = False) -> "SnapshotWriter":
-        """Start a new version; tables and marks not rewritten are inherited from ``base``."""
-        latest = self.latest()
-        if require_empty and latest is not None:
-            raise FileExistsError(f"snapshot store {self.root} already holds version {latest.version}")
-        version = (latest.version if latest else 0) + 1
-        return SnapshotWriter(self, version, base)
+        """Start the version after ``base``; tables and marks not rewritten are inherited from it."""
+        if require_empty and (versions := self.versions()):
+            raise FileExistsError(f"snapshot store {self.root} already holds version {versions[-1]}")
+        return SnapshotWriter(self, base.version + 1 if base else 1, base)
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.commit_path}/v{version:06d}.json"
+
+    def publish(self, version: int, commit: dict) -> None:
+        """Add the commit file of ``version``, unless there is one."""
+        target, _ = self._path(self._commit_file(version))
+        draft, files = self._path(f"{self.commit_path}/.{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(commit).encode()))
+        stream.close()
+        jvm = self.spark._jvm
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            files.getUri(), self.spark._jsc.hadoopConfiguration())
+        plain = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.rename(draft, target, plain)
+        except Py4JJavaError as e:
+            files.delete(draft, False)
+            if "FileAlreadyExistsException" not in e.java_exception.getClass().getName():
+                raise
+            raise RuntimeError(f"{self.root} has a newer version than this run started from; run it again") from e
+
+    def remove_before(self, kept: Snapshot) -> list[str]:
+        """Delete the files of earlier versions that ``kept`` does not use, and return the folders that stay.
+
+        Only folders that this process has made are deleted.  Those of earlier runs are
+        left to whoever keeps the store.
+        """
+        used = {_version_folder(p) for paths in kept.tables.values() for p in paths}
+        old = {_version_folder(p) for v in self.versions() if v < kept.version
+               for paths in self.version(v).tables.values() for p in paths} - used
+        left = []
+        for folder in sorted(old):
+            path, files = self._path(folder)
+            if folder in _made:
+                files.delete(path, True)
+                _made.remove(folder)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
+
+def _version_folder(table_path: str) -> str:
+    return table_path.rsplit("/", 1)[0]
 
 
 class SnapshotWriter:
@@ -102,7 +153,7 @@ class SnapshotWriter:
         self.folder = f"{store.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         self.tables: dict[str, list[str]] = dict(base.tables) if base else {}
         self.marks: dict[str, int] = dict(base.marks) if base else {}
-        self.committed = False
+        _made.add(self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -135,20 +186,18 @@ class SnapshotWriter:
             reader = reader.schema(schema)
         return reader.parquet(*self.tables[name])
 
+    def drop(self, name: str) -> None:
+        """Leave table ``name`` out of this version."""
+        self.tables.pop(name, None)
+
     def set_mark(self, job: str, mark_ms: int) -> None:
         self.marks[job] = int(mark_ms)
 
     def commit(self, note: str = "") -> Snapshot:
-        """Append the commit row; only now does the version become visible.
+        """Add the commit file; only now does the version become visible.
 
-        Refused if another writer has committed since this one began.
+        Refused if another writer has committed a version after the same base.
         """
-        spark = self.store.spark
-        latest = self.store.latest()
-        if (latest.version if latest else 0) != self.version - 1:
-            raise RuntimeError(f"{self.store.root} has a newer version than this run started from; run it again")
-        row = (self.version, int(time.time() * 1000), self.tables, self.marks, note)
-        spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.store.commit_path)
-        self.committed = True
-        return Snapshot(spark, self.store.root, self.version, dict(self.tables), dict(self.marks))
+        self.store.publish(self.version, {"committed_ms": int(time.time() * 1000), "tables": self.tables,
+                                          "marks": self.marks, "note": note})
+        return Snapshot(self.store.spark, self.store.root, self.version, dict(self.tables), dict(self.marks))

@@ -189,10 +189,37 @@ def test_refresh_from_mark_counts_late_rows_once(spark, scratch):
     assert sorted(map(tuple, snap.read("recommendations").collect())) == sorted(map(tuple, full.collect()))
 
 
-def test_second_writer_is_refused(spark, scratch):
-    RB.rebuild(spark, interactions(spark, [(1, 1), (1, 2)]), scratch)
+@pytest.mark.parametrize("begin_late", [False, True])
+def test_one_of_two_writers_from_one_base_is_refused(spark, scratch, begin_late):
+    RB.rebuild(spark, interactions(spark, [(1, 1), (1, 10)]), scratch)
     store = SnapshotStore(spark, scratch)
-    first, second = store.begin(base=store.latest()), store.begin(base=store.latest())
+    base = store.latest()
+    first = store.begin(base=base)
+    second = None if begin_late else store.begin(base=base)
+    first.append("interactions", interactions(spark, [(1, 20)]))
     first.commit()
+    second = second or store.begin(base=base)
+    second.append("interactions", interactions(spark, [(1, 30)]))
     with pytest.raises(RuntimeError, match="newer version"):
         second.commit()
+    assert store.versions() == [1, 2]
+    assert {r.item_id for r in store.latest().read("interactions").collect()} == {1, 10, 20}
+
+
+def test_writers_at_the_same_time_lose_no_row(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    RB.rebuild(spark, interactions(spark, [(1, 1)]), scratch)
+    store = SnapshotStore(spark, scratch)
+
+    def add(item):
+        while True:
+            w = store.begin(base=store.latest())
+            w.append("interactions", interactions(spark, [(1, item)]))
+            try:
+                return w.commit().version
+            except RuntimeError:
+                continue
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(add, range(2, 8)))
+    assert sorted(versions) == list(range(2, 8))
+    assert {r.item_id for r in store.latest().read("interactions").collect()} == set(range(1, 8))
