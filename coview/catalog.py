@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coview import schemas
 from coview.functions import clock
-from coview.operators import adjacency, approx, clicks, delta as D, relations as R, search
+from coview.operators import adjacency, approx, clicks, delta as D, personal, relations as R, search
 from coview.operators import similarity as S, views
 from coview.plans import publish as P, rebuild as RB, refresh as RF
 from coview.session import run_folder
@@ -210,6 +210,19 @@ def recommendations_as_written(spark, data_dir):
     return S.recommend(_written(spark, inter, "interactions"), K, integer_score=True, ascending=True)
 
 
+def user_recommendations(spark, data_dir):
+    """Each user's ten products most supported by what the user has viewed, without those viewed."""
+    inter = _interactions(spark, data_dir)
+    return personal.user_recommendations(inter, _written(spark, S.recommend(inter, K), "recommendations"), K)
+
+
+def evaluate_recommendations(spark, data_dir):
+    """How well the history before the cut foretells what users view from then on, against the most viewed items."""
+    history, later = (_written(spark, df, "interactions") for df in _split(spark, data_dir))
+    return personal.evaluate(history, later, _written(spark, S.recommend(history, K), "recommendations"),
+                             lambda df: _written(spark, df, "evaluation"), K)
+
+
 def monthly_recommendations(spark, data_dir):
     """Recommendations from March 2015 (local time) only."""
     lo, hi = clock.month_bounds(2015, 3, ZONE)
@@ -270,9 +283,12 @@ def parse_interaction_lines(spark, data_dir):
     return snap.read("interactions")
 
 
-def interaction_lines_quarantine(spark, data_dir):
-    """Lines of the text interaction log that give no interaction, with the reason."""
-    return views.interaction_lines_quarantine(_lines(spark, data_dir))
+def interaction_lines_quarantine(spark, data_dir, strict=False):
+    """Lines of the text interaction log that give no interaction, with the reason; ``strict`` fails on the first one."""
+    rejected = views.interaction_lines_quarantine(_lines(spark, data_dir))
+    if strict:
+        views.require_clean(rejected, "interaction line")
+    return rejected
 
 
 def rebuild_from_interaction_lines(spark, data_dir):
@@ -382,7 +398,10 @@ def refresh_from_saved_mark(spark, data_dir):
     """Two runs that continue from the job's saved mark with all rows that reached the log since."""
     marks = _table(spark, data_dir, "run_marks", schemas.RUN_MARKS)
     # One small row per job.
-    mark = marks.where(F.col("job_name") == REFRESH_JOB).select("mark_ms").first().mark_ms
+    saved = marks.where(F.col("job_name") == REFRESH_JOB).select("mark_ms").first()
+    if saved is None:
+        raise LookupError(f"run_marks has no mark for {REFRESH_JOB}")
+    mark = saved.mark_ms
     log, root = page_views(spark, data_dir), run_folder(spark, "from-mark")
     RB.rebuild(spark, RF.log_interactions(log, None, clock.to_datetime_ms(mark), "logged_ts"), root, K,
                marks={REFRESH_JOB: mark})
@@ -497,6 +516,12 @@ def top_search_terms_by_month(spark, data_dir):
     return search.top_search_terms_by_month(_terms(spark, data_dir), 10, ZONE)
 
 
+def search_term_products(spark, data_dir):
+    """For each search term, the ten products most users viewed after searching for it."""
+    log = page_views(spark, data_dir)
+    return search.search_term_products(search.search_term_log(log), views.parse_product_views(log), 10, ZONE)
+
+
 def approx_search_term_users(spark, data_dir):
     """Estimated distinct searchers per term from HyperLogLog sketches."""
     return approx.approx_search_term_users(_terms(spark, data_dir))
@@ -548,6 +573,14 @@ def publish_recommendations(spark, data_dir):
     return result.snapshot.read("relations")
 
 
+def publish_relation_changes(spark, data_dir):
+    """The changes that bring the serving table up to date with fresh recommendations, once applied."""
+    recs = S.recommend(_interactions(spark, data_dir), K)
+    result = P.publish_changes(spark, recs, run_folder(spark, "serving"), _relations(spark, data_dir))
+    log_.info("published: %d inserted, %d updated, %d deleted", result.n_inserted, result.n_updated, result.n_deleted)
+    return result.changes
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark, data_dir):

@@ -128,3 +128,9 @@ def monthly_partner_click_report(monthly_clicks: DataFrame, partner_products: Da
     return (listed.join(monthly_clicks, "product_key")
             .groupBy("partner", "year_month")
             .agg(F.count(F.lit(1)).alias("n_products"), F.sum("n_clicks").cast("bigint").alias("n_clicks")))
+
+
+def listed_product_clicks(log: DataFrame, listed: DataFrame) -> DataFrame:
+    """(product_key, n_clicks) for every distinct key in ``listed``, 0 when it was not clicked."""
+    return (listed.select("product_key").distinct().join(product_clicks(log), "product_key", "left")
+            .select("product_key", F.coalesce("n_clicks", F.lit(0)).cast("bigint").alias("n_clicks")))

@@ -68,6 +68,41 @@ def purge(spark: SparkSession, root: str, initial: DataFrame | None = None,
     return PublishResult(w.commit(f"purge: deleted={n_old}"), int(n_old), 0)
 
 
+@dataclass
+class ChangeResult:
+    """``changes`` as applied, and how many rows they inserted, updated and deleted."""
+
+    snapshot: Snapshot
+    changes: DataFrame
+    n_inserted: int
+    n_updated: int
+    n_deleted: int
+
+
+def publish_changes(spark: SparkSession, recs: DataFrame, root: str, initial: DataFrame | None = None,
+                    relation_type: int = R.GENERATED) -> ChangeResult:
+    """Bring the serving table under ``root`` up to date with ``recs``, changing only rows that differ.
+
+    Rows that are right keep their ids.  The changes are stored with the new version of the table,
+    and both become visible in one commit, so all of them apply or none.  Without a change, the
+    table stays as it is.
+    """
+    store = SnapshotStore(spark, root)
+    base = store.latest()
+    current = base.read("relations") if base is not None and base.has("relations") else initial
+    if current is None:
+        raise FileNotFoundError(f"no serving table under {root} and no initial table given")
+    w = store.begin(base=base)
+    changes = w.write("relation_changes", R.relation_changes(current, R.relation_rows(recs, relation_type), relation_type))
+    n = {r.action: r["count"] for r in changes.groupBy("action").count().collect()}
+    if n or base is None:
+        last = current.agg(F.max("id").alias("id")).first().id or 0
+        w.write("relations", R.with_changes(current, changes, last + 1, relation_type))
+    counts = [n.get(a, 0) for a in ("insert", "update", "delete")]
+    snapshot = w.commit("changes: inserted={} updated={} deleted={}".format(*counts))
+    return ChangeResult(snapshot, changes, *counts)
+
+
 def publish_jdbc(spark: SparkSession, recs: DataFrame, url: str, table: str,
                  properties: dict[str, str], staging: str | None = None,
                  relation_type: int = R.GENERATED, num_partitions: int = 8,

@@ -4,8 +4,12 @@ import datetime as dt
 
 from conftest import make_log
 
-from coview import schemas
+import pytest
+
+from coview import catalog, schemas
 from coview.operators import clicks, search, views
+from coview.plans import reports
+from coview.sources.log import read_id_list, read_page_views
 
 HOST = "http://shop.example"
 UTC = dt.timezone.utc
@@ -104,3 +108,65 @@ def test_reports_push_filters_and_prune_columns(spark, data_root):
     scan = _scan_of(views.distinct_interactions(views.parse_product_views(log)))
     assert "StringEndsWith(uri,so-sanh.htm)" in scan
     assert "event_ts" not in scan.split("ReadSchema")[1]
+
+
+def test_products_viewed_after_a_search(spark):
+    minute = dt.timedelta(minutes=1)
+    find, view = HOST + "/s/Tivi.htm", HOST + "/x/{}/so-sanh.htm"
+    log = make_log(spark, [
+        (T0, find, "1"), (T0 + 9 * minute, find, "1"), (T0 + minute, HOST + "/s/loa.htm", " 1"),  # blanks: no user
+        (T0, view.format(5), "1"),                        # at the same time: does not follow
+        (T0 + minute, view.format(6), "1"), (T0 + minute, view.format(6), "1"),
+        (T0 - minute, view.format(7), "1"), (T0 + minute, view.format(7), "1"),  # before and after
+        (T0 + dt.timedelta(hours=12), view.format(8), "1"),  # 17:00 UTC: the next local day
+        (T0, find, "+2"), (T0 + minute, view.format(7), "2"),
+        (T0, HOST + "/s/.htm", "2"), (T0, find, None), (T0, HOST + "/s/loa.htm", "3")])
+    got = search.search_term_products(search.search_term_log(log), views.parse_product_views(log))
+    assert sorted(map(tuple, got.collect())) == [("tivi", 0, 7, 2), ("tivi", 1, 6, 1)]
+
+
+def test_a_busy_searcher_is_split_without_a_change(spark):
+    second = dt.timedelta(seconds=1)
+    # One user searches for 30 terms and views 200 items in turn, as a crawler would.
+    rows = [(T0 + 8 * i * second, f"{HOST}/s/t{i}.htm", "4") for i in range(30)]
+    rows += [(T0 + i * second, f"{HOST}/x/{i}/so-sanh.htm", "4") for i in range(200)]
+    log = make_log(spark, rows)
+    terms, seen = search.search_term_log(log), views.parse_product_views(log)
+    split, whole = (search.search_term_products(terms, seen, k=500, block=b) for b in (16, 4096))
+    expected = sorted((f"t{i}", v - 8 * i - 1, v, 1) for i in range(25) for v in range(8 * i + 1, 200))
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect())) == expected
+
+
+def write_log_by_month(spark, folder):
+    rows = [(dt.datetime(2015, m, d, 17, 30, tzinfo=UTC), f"{HOST}/a/{k}/direct.htm", None)
+            for m, d, k in [(2, 27, 1), (2, 28, 1), (3, 9, 1), (3, 9, 2), (3, 31, 2), (4, 9, 2)]]
+    clicks.with_month(make_log(spark, rows)).write.partitionBy("year_month").parquet(folder)
+
+
+def test_clicks_of_a_partners_file(spark, scratch, tmp_path, caplog):
+    write_log_by_month(spark, f"{scratch}/log")
+    ids = tmp_path / "ids.txt"
+    ids.write_bytes(b"1\r\n2\n2\r 2\n\n77")
+    assert [r.product_key for r in read_id_list(spark, str(ids)).collect()] == ["1", "2", "2", " 2", "", "77"]
+    caplog.set_level("INFO")
+    got = reports.partner_file_clicks(spark, f"{scratch}/log", str(ids), f"{scratch}/report",
+                                      catalog.WINDOW_LO, catalog.WINDOW_HI)
+    assert {tuple(r) for r in got.collect()} == {("1", 2), ("2", 1), (" 2", 0), ("", 0), ("77", 0)}
+    assert "2 products of" in caplog.text and "3 clicks in all" in caplog.text
+
+
+def test_only_the_windows_months_are_read(spark, scratch):
+    write_log_by_month(spark, f"{scratch}/log")
+    window = clicks.page_view_window(read_page_views(spark, f"{scratch}/log"), catalog.WINDOW_LO, catalog.WINDOW_HI,
+                                     month_column="year_month")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "(year_month#" in plan and "= 201503" in plan
+    assert window.count() == 3
+
+
+def test_strict_quarantine_fails_on_a_rejected_line(spark, tmp_path):
+    lines = spark.createDataFrame([("1,2",), ("x,2",)], schemas.INTERACTION_LINES)
+    lines.write.parquet(f"{tmp_path}/interaction_lines.parquet")
+    assert catalog.interaction_lines_quarantine(spark, str(tmp_path)).count() == 1
+    with pytest.raises(views.MalformedInputError, match="x,2"):
+        catalog.interaction_lines_quarantine(spark, str(tmp_path), strict=True)
