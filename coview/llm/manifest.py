@@ -20,11 +20,12 @@ import hashlib
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coview.llm.stored import Work
+from coview.operators.ranking import ranked
 
 # Levels of a tree in one stored block: a task hashes 2**SPAN nodes at a time.
 SPAN = 8
@@ -58,24 +59,6 @@ def row_digest(*values: Column) -> Column:
                              for t in texts]), 256)
 
 
-def ranked(rows: DataFrame, group: str, order: list[str], work: Work, name: str) -> DataFrame:
-    """``rows`` with their place in the group (``pos``, from 0) and the group's size (``n``).
-
-    Rows are dealt out by ranges of (group, order) and numbered within a range, so a
-    group of any size is spread over many tasks; ``order`` has to tell all rows apart.
-    """
-    dealt = work.store(f"{name}-ranges", rows.repartitionByRange(group, *order).withColumn(
-        "_range", F.spark_partition_id()))
-    whole = Window.partitionBy(group)  # one row for each range that the group touches
-    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = (dealt.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
-             .select(group, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-                     F.sum("_n").over(whole).alias("n")))
-    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)) - 1
-    return (dealt.withColumn("_place", place).join(sizes, [group, "_range"])
-            .withColumn("pos", F.col("_before") + F.col("_place")).drop("_range", "_before", "_place"))
-
-
 def _parent(tree: int, level: int, pos: int, depth: int) -> str | None:
     """The name of the node at the top of a block, or of the leaf that a finished tree is in the last one."""
     if level < depth:
@@ -145,10 +128,10 @@ def build(leaves: DataFrame, work: Work, group: str, order: str, digest: str = "
     same rows each time, as a stored table does; ``_row`` has to differ in each row.
     """
     groups = ranked(leaves.select(F.col(group).alias("_group")).distinct().withColumn("_one", F.lit(1)),
-                    "_one", ["_group"], work, "groups").select("_group", F.col("pos").alias("tree"), F.col("n").alias("n_trees"))
+                    "_one", ["_group"], lambda df: work.store("group-ranges", df)).select("_group", F.col("pos").alias("tree"), F.col("n").alias("n_trees"))
     groups = work.store("groups", groups)
     rows = leaves.join(groups.drop("n_trees"), F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
-    placed = ranked(rows, "tree", [order, digest, "_row"], work, "leaves").withColumn("digest", F.col(digest))
+    placed = ranked(rows, "tree", [order, digest, "_row"], lambda df: work.store("leaf-ranges", df)).withColumn("digest", F.col(digest))
     first, upper, subroots = _tree(placed, work, "tree")
     subroots = work.store("subroots", subroots.join(groups, "tree"))
     top = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("pos"),
