@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coview.llm import (chat, classifier, exact_dedup, hard_negatives, language, line_dedup, lm_scoring,
-                        manifest, near_duplicates, packing, piece_sampling, quality_rules, repeated_passages)
+from coview.llm import (chat, classifier, exact_dedup, language, line_dedup, lm_scoring, near_duplicates,
+                        packing, piece_sampling, quality_rules, repeated_passages)
 from coview.llm.stored import Work
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -110,28 +110,6 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's proof in the manifest of all documents, checked for a copy in which some lengths are wrong.
-
-    The checked copy says one character more for a seventh of the documents, chosen by
-    checksum, so the report also shows that such a change is found.
-    """
-    docs = table(spark, data_dir, "documents")
-    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
-    leaf, tampered = (manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
-                      for n in (F.col("n_chars"), F.col("n_chars") + 1))
-    return manifest.verified(docs, leaf, F.when(changed, tampered).otherwise(leaf), "lang", "doc_id")
-
-
-def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for every hundredth vector, once a seventh of the vectors has been given another label."""
-    vectors = table(spark, data_dir, "embeddings")
-    # Wrong labels on purpose: they give anchors very similar rows of another label.
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.hard_negatives(hard_negatives.exact_vectors(vectors, "vec_id", label, "embedding"),
-                                         F.col("id") % 100 == 0)
-
-
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability by word counts and by the attention model, a tenth being held out."""
     return lm_scoring.scores(table(spark, data_dir, "documents"), tokenizer_path(),
