@@ -22,7 +22,9 @@ from coview.llm.text import Texts, binary_array, chunks, mixed, ranges
 
 # Positions remembered between batches by one Python worker.
 CACHE_NODES = 2_000_000
-CHUNK = 4 << 20
+CHUNK = 1 << 20
+# Piece ids decoded at once.
+DECODED = 500_000
 
 
 class Pieces:
@@ -202,19 +204,31 @@ def sampled_pieces(docs: DataFrame, model: str, seed: int = 0, sharpness: float
             .mapInArrow(run, "id long, piece_ids array<int>").withColumnRenamed("id", id_col))
 
 
+def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``DECODED`` ids in a list column; a row is never cut."""
+    ends = np.cumsum(batch.column(column).fill_null([]).value_lengths().to_numpy())
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + DECODED, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def decoded(encoded: DataFrame, model: str, ids_col: str = "piece_ids") -> DataFrame:
     """``encoded`` with a column ``text``: exactly the text that was segmented (null ids: an empty one)."""
     names = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
-        for b in batches:
-            ids = b.column(names.index(ids_col)).fill_null([])
-            flat = ids.flatten().to_numpy()
-            ends = np.concatenate([[0], np.cumsum(pieces.size[flat])])
-            at = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-            text = binary_array(pieces.decode(flat), ends[at]).cast(pa.large_string()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*b.columns, text], names=[*names, "text"])
+        for batch in batches:
+            for b in _slices(batch, names.index(ids_col)):
+                ids = b.column(names.index(ids_col)).fill_null([])
+                flat = ids.flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(pieces.size[flat])])
+                at = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+                text = binary_array(pieces.decode(flat), ends[at]).cast(pa.large_string()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*b.columns, text], names=[*names, "text"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, text string")

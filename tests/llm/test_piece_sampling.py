@@ -25,6 +25,20 @@ def test_decoding_gives_the_text_back(spark):
     assert empty.count() == 0
 
 
+def test_decoding_in_small_slices(spark, monkeypatch):
+    rows = [(None, "a null id"), (1, None), (1, "one id"), (1, "two texts"), (2, "long " * 2000)] * 3
+    slices = [s for b in [pa.record_batch({"p": [[1] * n for n in (0, 3, 9, 0, 2, 2)] + [None]})] for s in _sliced(monkeypatch, b)]
+    assert [len(s) for s in slices] == [2, 1, 4] and pa.Table.from_batches(slices).num_rows == 7
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = S.decoded(S.sampled_pieces(docs, MODEL), MODEL).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter((i, t or "") for i, t in rows)
+
+
+def _sliced(monkeypatch, batch):
+    monkeypatch.setattr(S, "DECODED", 4)
+    return list(S._slices(batch, 0))
+
+
 def test_samples_follow_the_piece_weights():
     pieces = S.Pieces(MODEL)
     text, n = "thin", 20000
