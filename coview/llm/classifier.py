@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coview.llm.text import Texts, Words, byte_hashes, chunks, mixed, ranges, utf8, window_hashes, words
 
@@ -172,3 +173,15 @@ def scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
 
     return docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("string")).mapInArrow(
         run, f"`{id_col}` long, score double")
+
+
+def accepted(docs: DataFrame, model: Model, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(T.DoubleType())
+    def score(text: pa.Array) -> pa.Array:
+        found = [shared.value.score(t) for t in chunks(text, SCORE_CHUNK)]
+        return pa.array(np.concatenate(found) if found else np.zeros(0))
+
+    return docs.where(score(F.col(text_col)) >= least)
