@@ -2,11 +2,14 @@
 
 Each stage takes what the one before it kept, so it can be run, stored and
 restarted on its own.  All but the last return the columns of ``documents``.
-Ids may be missing or occur twice: stages tell rows apart by a number of their own.
+Ids may be missing or occur twice: stages tell rows apart by their places in the
+stored files, so no stage needs a copy of the texts with numbers of its own.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +19,24 @@ from coview.llm import classifier, exact_dedup, near_duplicates, queries, repeat
 from coview.llm.stored import Work
 
 
+# A row's number: its file's in the upper bits, its place in the file in these lower ones.
+ROW_BITS = 28
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a different number ``_row`` for every row."""
-    return Work(docs.sparkSession, "corpus-rows").store("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+    """``docs``, read from Parquet files, with a number ``_row`` for every row that is the same in each reading.
+
+    Rows that do not come from files are stored first.
+    """
+    if not docs.inputFiles():
+        docs = Work(docs.sparkSession, "corpus-rows").store("rows", docs)
+    path = F.col("_metadata.file_path")
+    files = docs.select(path.alias("path")).distinct()
+    for seed in count():  # until all files have different numbers
+        file_number = lambda p: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(1 << 63 - ROW_BITS))
+        n = files.agg(F.count("path").alias("files"), F.count_distinct(file_number("path")).alias("numbers")).first()
+        if n.files == n.numbers:
+            return docs.withColumn("_row", F.shiftleft(file_number(path), ROW_BITS) + F.col("_metadata.row_index"))
 
 
 def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -30,10 +48,8 @@ def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
-    rows = numbered(docs)
-    model = classifier.train(rows, queries.table(spark, data_dir, "labels"), "quality", ~queries.held_out())
-    good = classifier.scores(rows, model, "_row").where(F.col("score") >= queries.MIN_QUALITY)
-    return rows.join(good.select("_row"), "_row", "left_semi").select(docs.columns)
+    model = classifier.train(docs, queries.table(spark, data_dir, "labels"), "quality", ~queries.held_out())
+    return classifier.accepted(docs, model, queries.MIN_QUALITY)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
