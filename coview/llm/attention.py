@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-WIDTH, HIDDEN = 16, 64
+WIDTH, HIDDEN = 16, 32
 WINDOW = 32
 # Positions at a window's start that an earlier window has scored; they only give context.
 OVERLAP = 8
