@@ -14,8 +14,9 @@ WIDTH, HIDDEN = 16, 32
 WINDOW = 32
 # Positions at a window's start that an earlier window has scored; they only give context.
 OVERLAP = 8
-# Positions whose classes are compared at once: their numbers stay in the processor's cache.
-ROWS = 128
+# Positions whose classes are compared at once: their numbers stay in the processor's cache, and the
+# product is too small for several threads, which would only wait for each other in a Spark task.
+ROWS = 30
 _PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
@@ -69,13 +70,13 @@ class Model:
     def log_probs(self, x: np.ndarray, y: np.ndarray, use: np.ndarray) -> np.ndarray:
         """Natural log-probability of class y after x (windows x WINDOW) at the positions ``use``."""
         z, before, after = self._forward(x)[-1][use.ravel()], x[use], y[use]
-        found, one = np.empty(len(z), z.dtype), np.ones(len(self.table), z.dtype)
+        found, at = np.empty(len(z), z.dtype), np.arange(ROWS)
         for i in range(0, len(z), ROWS):
             rows = slice(i, i + ROWS)
             logits = z[rows] @ self.w["out"]
             logits += self.table[before[rows]]
-            chosen = logits[np.arange(len(logits)), after[rows]]
-            found[rows] = chosen - np.log(np.exp(logits, out=logits) @ one)
+            chosen = logits[at[:len(logits)], after[rows]]
+            found[rows] = chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
         return found
 
     def gradient(self, x: np.ndarray, y: np.ndarray, use: np.ndarray) -> np.ndarray:
