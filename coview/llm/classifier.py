@@ -181,7 +181,7 @@ def accepted(docs: DataFrame, model: Model, least: float, text_col: str = "text"
 
     @F.arrow_udf(T.DoubleType())
     def score(text: pa.Array) -> pa.Array:
-        found = [shared.value.score(t) for t in chunks(text, SCORE_CHUNK)]
+        found = [shared.value.score(t) for t in chunks(text)]
         return pa.array(np.concatenate(found) if found else np.zeros(0))
 
     return docs.where(score(F.col(text_col)) >= least)
