@@ -1,7 +1,7 @@
 """Full rebuild of the recommendation snapshot.
 
 Each table is written to a fresh version folder and read back before the
-next step uses it, which keeps every stage's lineage short; the commit row
+next step uses it, which keeps every stage's lineage short; the commit file
 is appended last, so readers see either the whole snapshot or none of it.
 """
 

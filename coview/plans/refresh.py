@@ -12,7 +12,7 @@ interactions into it and commits a new complete version:
 
 Replaying a batch finds an empty delta and changes nothing.  A run that
 stops before its commit leaves the previous version current, so it can be
-rerun as is.  Progress marks are stored in the commit row: a mark advances
+rerun as is.  Progress marks are stored in the commit file: a mark advances
 exactly when the snapshot holding the data up to it is committed.
 """
 
@@ -100,7 +100,7 @@ def ingest_since_mark(spark: SparkSession, log: DataFrame, root: str, job: str,
     The mark comes from the newest snapshot, or from ``initial_marks``
     (job_name, mark_ms) when the store has none for ``job``.  Every month
     between the two bounds is read.  The batch is written first and the
-    mark travels in the commit row, so a stop before the commit rereads the
+    mark travels in the commit file, so a stop before the commit rereads the
     same rows on the next run.
 
     With ``time_column="logged_ts"`` the window is taken on arrival time:

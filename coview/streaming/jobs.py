@@ -8,9 +8,9 @@ after the last committed micro-batch with no row lost or counted twice:
   and appends each interaction once to a Parquet table, whose file sink is
   exactly-once;
 * :func:`stream_refresh` folds each micro-batch into the recommendation
-  snapshot with :func:`coview.plans.refresh.refresh`; the batch id is
-  recorded in the commit row, so a replayed micro-batch is skipped, and a
-  half-done one leaves no commit and is redone;
+  snapshot with :func:`coview.plans.refresh.refresh`; a micro-batch
+  that is replayed is folded in again and changes nothing, and a half-done
+  one leaves no commit and is redone;
 * :func:`stream_counts` keeps running counts in the state store and writes
   only the keys that changed, one folder per micro-batch (rewritten as a
   whole on replay); the current table is the latest value of every key;
