@@ -90,8 +90,9 @@ def _split(spark, data_dir):
 
 
 def _delta(spark, data_dir):
-    history, batch = _split(spark, data_dir)
-    return history, D.new_interactions(batch, history)
+    """(history, delta), each written once: the log is read twice, however often a job uses them."""
+    history, batch = (_written(spark, df, "interactions") for df in _split(spark, data_dir))
+    return history, _written(spark, D.new_interactions(batch, history), "interactions")
 
 
 # ------------------------------------------------------------ the log itself
@@ -144,14 +145,15 @@ def bucket_log_by_month(spark, data_dir):
 
 # --------------------------------------------------------------- similarity
 
-def _rebuilt(spark, data_dir, name="rebuild"):
-    root = run_folder(spark, name)
-    return RB.rebuild_from_log(spark, _path(data_dir, "page_views"), root, K, ZONE)
+def _rebuilt(spark, data_dir, table):
+    """``table`` of a rebuilt snapshot that holds it and what it is made from."""
+    root = run_folder(spark, "rebuild")
+    return RB.rebuild_from_log(spark, _path(data_dir, "page_views"), root, K, ZONE, last=table).read(table)
 
 
 def rebuild_recommendations(spark, data_dir):
     """Full rebuild: each item's ten best neighbours by Jaccard similarity, from a committed snapshot."""
-    return _rebuilt(spark, data_dir).read("recommendations")
+    return _rebuilt(spark, data_dir, "recommendations")
 
 
 def item_view_counts_by_month(spark, data_dir):
@@ -160,23 +162,23 @@ def item_view_counts_by_month(spark, data_dir):
 
 
 def distinct_interactions(spark, data_dir):
-    """The distinct (user, item) table stored by a full rebuild."""
-    return _rebuilt(spark, data_dir).read("interactions")
+    """The distinct (user, item) table that a snapshot starts from."""
+    return _rebuilt(spark, data_dir, "interactions")
 
 
 def item_visitors(spark, data_dir):
-    """Distinct visitors per item, as stored by a full rebuild."""
-    return _rebuilt(spark, data_dir).read("item_visitors")
+    """Distinct visitors per item, as stored in a snapshot."""
+    return _rebuilt(spark, data_dir, "item_visitors")
 
 
 def cooccurrence(spark, data_dir):
-    """Co-visitors per item pair, as stored by a full rebuild."""
-    return _rebuilt(spark, data_dir).read("cooccurrence")
+    """Co-visitors per item pair, as stored in a snapshot."""
+    return _rebuilt(spark, data_dir, "cooccurrence")
 
 
 def pair_stats(spark, data_dir):
-    """Each co-viewed pair with both items' visitor counts, as stored by a full rebuild."""
-    return _rebuilt(spark, data_dir).read("pair_stats")
+    """Each co-viewed pair with both items' visitor counts, as stored in a snapshot."""
+    return _rebuilt(spark, data_dir, "pair_stats")
 
 
 def item_pairs(spark, data_dir):
@@ -278,7 +280,8 @@ def _lines(spark, data_dir):
 
 def parse_interaction_lines(spark, data_dir):
     """Distinct numeric interactions of the text interaction log; malformed lines dropped."""
-    snap, rejected = RB.rebuild_from_lines(spark, _lines(spark, data_dir), run_folder(spark, "lines"), K)
+    snap, rejected = RB.rebuild_from_lines(spark, _lines(spark, data_dir), run_folder(spark, "lines"), K,
+                                           last="interactions")
     log_.info("interaction lines rejected: %d", rejected)
     return snap.read("interactions")
 
@@ -567,7 +570,7 @@ def relation_counts_by_type(spark, data_dir):
 
 def publish_recommendations(spark, data_dir):
     """Rebuild, then replace the generated rows of the serving table with the new recommendations."""
-    recs = _rebuilt(spark, data_dir).read("recommendations")
+    recs = _rebuilt(spark, data_dir, "recommendations")
     result = P.publish(spark, recs, run_folder(spark, "serving"), _relations(spark, data_dir))
     log_.info("published: %d deleted, %d inserted", result.n_deleted, result.n_inserted)
     return result.snapshot.read("relations")
@@ -585,8 +588,9 @@ def publish_relation_changes(spark, data_dir):
 
 def _stream(spark, data_dir):
     from coview.streaming import jobs
-    # A glob, so the source may be one file or a folder of files that keeps growing.
-    return jobs, jobs.read_log_stream(spark, _path(data_dir, "page_views") + "*", max_files_per_trigger=1)
+    # A source has to be a folder or a glob; this one matches the table alone, be it a file or a folder.
+    path = _path(data_dir, "page_views")
+    return jobs, jobs.read_log_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=1000)
 
 
 def _await(query) -> None:

@@ -9,8 +9,9 @@ rebuild over history plus delta gives:
 * a pair gains one per user for each pair of two delta items and for each
   pair of a delta item with one of the same user's history items (users
   seen for the first time included);
-* every item whose visitors or pairs changed is re-ranked, and so is every
-  item co-viewed with one of those, since its scores against them changed.
+* every item that gained visitors is re-ranked, and so is every item co-viewed
+  with one of those, since its scores against them changed.  A pair only grows
+  when one of its items gains a visitor, so these are all scores that change.
 
 Only the history of users present in the batch is read in full: it is
 narrowed by a semi-join on the batch's users, which the planner broadcasts
@@ -95,16 +96,8 @@ def merge_user_items(stored: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select("user_id", merged.alias("item_ids"))
 
 
-def changed_items(visitor_increments: DataFrame, pair_increments: DataFrame) -> DataFrame:
-    """(item_id): items that gained visitors or whose pair counts grew."""
-    return (visitor_increments.select("item_id")
-            .unionByName(pair_increments.select(F.col("id1").alias("item_id")))
-            .unionByName(pair_increments.select(F.col("id2").alias("item_id")))
-            .distinct())
-
-
 def affected_items(changed: DataFrame, cooc: DataFrame) -> DataFrame:
-    """(item_id): changed items and every item co-viewed with one of them."""
+    """(item_id): items whose visitors changed and every item co-viewed with one of them."""
     c1 = changed.select(F.col("item_id").alias("id1"))
     c2 = changed.select(F.col("item_id").alias("id2"))
     via1 = cooc.join(c1, "id1", "left_semi").select(F.col("id2").alias("item_id"))
@@ -112,9 +105,14 @@ def affected_items(changed: DataFrame, cooc: DataFrame) -> DataFrame:
     return changed.unionByName(via1).unionByName(via2).distinct()
 
 
-def rerank(recs: DataFrame, stats: DataFrame, affected: DataFrame, k: int = S.TOP_K) -> DataFrame:
-    """Recommendations with every affected item re-ranked from ``stats``; others kept as stored."""
+def rerank(recs: DataFrame, cooc: DataFrame, visitors: DataFrame, affected: DataFrame, k: int = S.TOP_K) -> DataFrame:
+    """Recommendations with every affected item re-ranked from the counts; others kept as stored.
+
+    ``cooc`` may hold a pair's count in several increments.  Only the affected items' pairs
+    are shuffled and added up.
+    """
     a = affected.select(F.col("item_id").alias("id1"))
-    sym = S.symmetric_scores(S.jaccard_scores(stats)).join(a, "id1", "left_semi")
+    own = (directed(cooc).join(a, "id1", "left_semi")
+           .groupBy("id1", "id2").agg(F.sum("c").cast("bigint").alias("c")))
     kept = recs.join(a, "id1", "left_anti")
-    return kept.unionByName(S.top_neighbours(sym, k))
+    return kept.unionByName(S.top_neighbours(S.jaccard_scores(S.pair_stats(own, visitors)), k))

@@ -36,8 +36,9 @@ def item_visitors(interactions: DataFrame) -> DataFrame:
 
 
 def _salts(right: DataFrame, block: int) -> DataFrame:
+    """(user_id, s_max): the last salt group of each user with more than one."""
     n = F.count(F.lit(1))
-    return right.groupBy("user_id").agg(((n - 1) / F.lit(block)).cast("int").alias("s_max"))
+    return right.groupBy("user_id").agg(((n - 1) / F.lit(block)).cast("int").alias("s_max")).where("s_max > 0")
 
 
 def user_pairs(left: DataFrame, right: DataFrame | None = None, block: int = PAIR_BLOCK,
@@ -53,14 +54,15 @@ def user_pairs(left: DataFrame, right: DataFrame | None = None, block: int = PAI
     self_pairs = right is None
     right = left if self_pairs else right
     salts = _salts(right, block)
+    s_max = F.coalesce("s_max", F.lit(0))
     # Right side: each item goes to one salt group of its user.
-    r = (right.join(salts, "user_id")
+    r = (right.join(salts, "user_id", "left")
          .select("user_id", F.col("item_id").alias("r_item"),
-                 F.pmod(F.xxhash64("item_id"), F.col("s_max") + 1).cast("int").alias("salt")))
+                 F.pmod(F.xxhash64("item_id"), s_max + 1).cast("int").alias("salt")))
     # Left side: each item is replicated to every salt group of its user.
-    l_ = (left.join(salts, "user_id")
+    l_ = (left.join(salts, "user_id", "left")
           .select("user_id", F.col("item_id").alias("l_item"),
-                  F.explode(F.sequence(F.lit(0), F.col("s_max"))).alias("salt")))
+                  F.explode(F.sequence(F.lit(0), s_max)).alias("salt")))
     joined = l_.join(r, ["user_id", "salt"])
     if self_pairs:
         return joined.where(F.col("l_item") < F.col("r_item")).select(

@@ -55,11 +55,10 @@ def forget_users(spark: SparkSession, root: str, users: DataFrame, k: int = S.TO
     fewer = S.item_visitors(gone)
     visitors = w.write("item_visitors", _less(base.read("item_visitors"), fewer, ["item_id"], "n_visitors"))
     cooc = w.write("cooccurrence", _less(base.read("cooccurrence"), S.cooccurrence(gone, block), ["id1", "id2"], "c"))
-    stats = w.write("pair_stats", S.pair_stats(cooc, visitors))
+    w.drop("pair_stats")
     # Every item of a pair that lost a user lost a visitor too.
     affected = D.affected_items(fewer.select("item_id"), cooc)
-    w.write("recommendations", D.rerank(base.read("recommendations"), stats, affected, k))
-    w.drop("pair_increments")
+    w.write("recommendations", D.rerank(base.read("recommendations"), cooc, visitors, affected, k))
     if base.has("batch"):
         w.write("batch", base.read("batch").join(listed, "user_id", "left_anti"))
     if base.has("user_items"):

@@ -17,26 +17,43 @@ from coview.sources.log import read_interaction_lines, read_page_views, time_win
 from coview.sources.store import Snapshot, SnapshotStore, SnapshotWriter
 
 
-def write_similarity(w: SnapshotWriter, inter: DataFrame, k: int = S.TOP_K,
-                     block: int = S.PAIR_BLOCK) -> DataFrame:
-    """Write visitors, pair counts, pair stats and recommendations of ``inter``; return the recommendations."""
-    visitors = w.write("item_visitors", S.item_visitors(inter))
-    cooc = w.write("cooccurrence", S.cooccurrence(inter, block))
-    stats = w.write("pair_stats", S.pair_stats(cooc, visitors))
-    return w.write("recommendations", S.top_neighbours(S.symmetric_scores(S.jaccard_scores(stats)), k))
+# The tables of a snapshot, each with those it is made from.
+MADE_FROM = {
+    "interactions": [],
+    "item_visitors": ["interactions"],
+    "cooccurrence": ["interactions"],
+    "pair_stats": ["item_visitors", "cooccurrence"],
+    "recommendations": ["pair_stats"],
+}
+
+
+def write_table(w: SnapshotWriter, name: str, k: int = S.TOP_K, block: int = S.PAIR_BLOCK) -> DataFrame:
+    """Write table ``name`` after those it is made from; ``w`` has to hold the interactions."""
+    if name in w.tables:
+        return w.read(name)
+    made_from = [write_table(w, t, k, block) for t in MADE_FROM[name]]
+    table = {
+        "item_visitors": S.item_visitors,
+        "cooccurrence": lambda inter: S.cooccurrence(inter, block),
+        "pair_stats": lambda visitors, cooc: S.pair_stats(cooc, visitors),
+        "recommendations": lambda stats: S.top_neighbours(S.symmetric_scores(S.jaccard_scores(stats)), k),
+    }[name]
+    return w.write(name, table(*made_from))
 
 
 def rebuild(spark: SparkSession, interactions: DataFrame, root: str, k: int = S.TOP_K,
             block: int = S.PAIR_BLOCK, marks: dict[str, int] | None = None,
-            note: str = "rebuild") -> Snapshot:
+            note: str = "rebuild", last: str = "recommendations") -> Snapshot:
     """Build and commit a complete snapshot from distinct interactions.
 
+    With ``last`` naming an earlier table, only that one and those it is made from are stored.
+
     Fails if ``root`` already holds a committed snapshot: a rebuild never
     replaces tables in place.
     """
     w = SnapshotStore(spark, root).begin(require_empty=True)
-    inter = w.write("interactions", interactions)
-    write_similarity(w, inter, k, block)
+    w.write("interactions", interactions)
+    write_table(w, last, k, block)
     for job, mark in (marks or {}).items():
         w.set_mark(job, mark)
     return w.commit(note)
@@ -45,7 +62,7 @@ def rebuild(spark: SparkSession, interactions: DataFrame, root: str, k: int = S.
 def rebuild_from_log(spark: SparkSession, log_path: str, root: str, k: int = S.TOP_K,
                      tz: str = clock.SITE_ZONE, lo: dt.datetime | None = None,
                      hi: dt.datetime | None = None, block: int = S.PAIR_BLOCK,
-                     mark_job: str | None = None) -> Snapshot:
+                     mark_job: str | None = None, last: str = "recommendations") -> Snapshot:
     """Entry point: page-view log at ``log_path`` → committed snapshot at ``root``.
 
     ``lo``/``hi`` optionally restrict the log to [lo, hi) (local bounds are
@@ -56,11 +73,12 @@ def rebuild_from_log(spark: SparkSession, log_path: str, root: str, k: int = S.T
     if lo is not None or hi is not None:
         log = time_window(log, lo, hi, tz=tz)
     marks = {mark_job: clock.to_micros(hi) // 1000} if mark_job and hi is not None else None
-    return rebuild(spark, views.interactions_from_log(log), root, k, block, marks)
+    return rebuild(spark, views.interactions_from_log(log), root, k, block, marks, last=last)
 
 
 def rebuild_from_lines(spark: SparkSession, lines: DataFrame, root: str, k: int = S.TOP_K,
-                       block: int = S.PAIR_BLOCK, strict: bool = False) -> tuple[Snapshot, int]:
+                       block: int = S.PAIR_BLOCK, strict: bool = False,
+                       last: str = "recommendations") -> tuple[Snapshot, int]:
     """Text interaction log → committed snapshot, and the number of rejected lines.
 
     ``strict`` fails on the first malformed line instead of skipping it.
@@ -69,7 +87,8 @@ def rebuild_from_lines(spark: SparkSession, lines: DataFrame, root: str, k: int
         views.require_clean(views.interaction_lines_quarantine(lines), "interaction line")
     rejected = views.interaction_lines_quarantine(lines).count()
     inter = views.distinct_interactions(views.parse_interaction_lines(lines))
-    return rebuild(spark, inter, root, k, block, note=f"rebuild from lines; rejected={rejected}"), rejected
+    return rebuild(spark, inter, root, k, block, note=f"rebuild from lines; rejected={rejected}",
+                   last=last), rejected
 
 
 def rebuild_from_lines_path(spark: SparkSession, path: str, root: str, k: int = S.TOP_K,

@@ -4,11 +4,13 @@ A refresh reads the newest committed version, folds a batch of
 interactions into it and commits a new complete version:
 
 1. delta = batch rows history lacks; it is appended to the interaction
-   table as a new part, so history is not rewritten on every run
-   (``compact`` puts the parts together, as a job of its own);
-2. visitor and pair-count increments are added to the stored counts;
-3. pair stats are recomputed from the merged counts;
-4. only items whose scores can have changed are re-ranked.
+   table as a new part;
+2. visitor and pair-count increments are appended to the stored counts in the
+   same way, so what is written follows the batch and not the history;
+3. only items whose scores can have changed are re-ranked, from their own pairs.
+
+Pair stats change for most pairs with every batch; a refreshed snapshot makes
+them from the counts when they are read.
 
 Replaying a batch finds an empty delta and changes nothing.  A run that
 stops before its commit leaves the previous version current, so it can be
@@ -41,13 +43,12 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
     w = store.begin(base=base)
     delta = w.append("interactions", D.new_interactions(batch, history))
 
-    vis_inc = D.delta_visitors(delta)
-    pair_inc = w.write("pair_increments", D.delta_pair_increments(delta, history, block))
-    visitors = w.write("item_visitors", D.merge_item_visitors(base.read("item_visitors"), vis_inc))
-    cooc = w.write("cooccurrence", D.merge_cooccurrence(base.read("cooccurrence"), pair_inc))
-    stats = w.write("pair_stats", S.pair_stats(cooc, visitors))
-    affected = D.affected_items(D.changed_items(vis_inc, pair_inc), cooc)
-    w.write("recommendations", D.rerank(base.read("recommendations"), stats, affected, k))
+    gained = w.append("item_visitors", D.delta_visitors(delta))
+    w.append("cooccurrence", D.delta_pair_increments(delta, history, block))
+    w.drop("pair_stats")
+    cooc = w.parts("cooccurrence")
+    affected = D.affected_items(gained.select("item_id"), cooc)
+    w.write("recommendations", D.rerank(base.read("recommendations"), cooc, w.read("item_visitors"), affected, k))
     for job, mark in (marks or {}).items():
         w.set_mark(job, mark)
     return w.commit(note)
@@ -56,8 +57,9 @@ def refresh(spark: SparkSession, root: str, batch: DataFrame, k: int = S.TOP_K,
 def compact(spark: SparkSession, root: str) -> Snapshot:
     """Rewrite every table of the newest snapshot in few files, and commit them as a new one.
 
-    Adaptive execution sizes the files, so a large table is written by many tasks.  Rows stay the same.  The old files remain for readers of earlier versions,
-    and the commit is refused if another run has committed meanwhile.
+    Adaptive execution sizes the files, so a large table is written by many tasks.  Rows
+    stay the same.  The old files remain for readers of earlier versions, and the commit is
+    refused if another run has committed meanwhile.
     """
     store = SnapshotStore(spark, root)
     base = store.latest()

@@ -68,6 +68,9 @@ RUN_MARKS = T.StructType([
     T.StructField("mark_ms", T.LongType()),
 ])
 
+# Tables of counts, with their keys: their parts are increments, which add up to the table.
+COUNTS = {"item_visitors": ["item_id"], "cooccurrence": ["id1", "id2"]}
+
 # Tables of a recommendation snapshot, by name.
 SNAPSHOT_TABLES = {
     "interactions": INTERACTIONS,

@@ -18,9 +18,11 @@ Of two runs that started from one base, the later one is therefore refused
 and can be rerun.  HDFS renames in one step; a store that does not needs one
 writer at a time.
 
-A table of a version is a list of folders: an append-only table such as
-``interactions`` grows by adding the folder of a batch's new rows instead of
-rewriting the history.
+A table of a version is a list of folders, its parts: ``interactions`` grows by
+the folder of a batch's new rows, and a table of counts by the folder of a batch's
+increments, which are added up on reading.  Small parts are put together as they
+come (:meth:`SnapshotWriter.append`), so a table of n rows has about log n parts and
+a row is rewritten about log n times, however many batches there are.
 """
 
 from __future__ import annotations
@@ -32,12 +34,31 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coview import schemas
+from coview.operators import similarity as S
 
 # Version folders that this process has made: the only ones it may delete.
 _made: set[str] = set()
+# A part is merged with the newer ones once it is less than this many times their size.
+GROWTH = 2
+
+
+def _parts(spark: SparkSession, name: str, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
+    schema = schema or schemas.SNAPSHOT_TABLES.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
+def _table(spark: SparkSession, name: str, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The rows of a table from its parts: increments of counts are added up, other rows are put together."""
+    rows = _parts(spark, name, paths, schema)
+    if name not in schemas.COUNTS or len(paths) == 1:
+        return rows
+    keys = schemas.COUNTS[name]
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
 @dataclass
@@ -54,11 +75,10 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        schema = schema or schemas.SNAPSHOT_TABLES.get(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*self.tables[name])
+        """A table of this version.  Pair stats that a refresh did not store are made from both counts."""
+        if name == "pair_stats" and name not in self.tables:
+            return S.pair_stats(self.read("cooccurrence"), self.read("item_visitors"))
+        return _table(self.spark, name, self.tables[name], schema)
 
 
 class SnapshotStore:
@@ -72,6 +92,11 @@ class SnapshotStore:
         hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop, hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def size(self, path: str) -> int:
+        """Bytes stored under ``path``."""
+        folder, files = self._path(path)
+        return files.getContentSummary(folder).getLength()
+
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
         folder, files = self._path(self.commit_path)
@@ -173,18 +198,30 @@ class SnapshotWriter:
         return self.read(name, df.schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` as a new part of table ``name`` without rewriting the earlier parts."""
+        """Add ``df`` as a new part of table ``name`` and return that part alone.
+
+        Earlier parts stay as they are, but for those that are not much larger than what came
+        after them: these are merged with it into one.
+        """
         path = self.path(f"{name}-part")
         df.write.mode("errorifexists").parquet(path)
-        self.tables[name] = list(self.tables.get(name, [])) + [path]
+        earlier, newest, size = list(self.tables.get(name, [])), [path], self.store.size(path)
+        while earlier and (older := self.store.size(earlier[-1])) < GROWTH * size:
+            newest.insert(0, earlier.pop())
+            size += older
+        if len(newest) > 1:
+            merged = self.path(f"{name}-merged")
+            _table(self.store.spark, name, newest, df.schema).hint("rebalance").write.mode("errorifexists").parquet(merged)
+            newest = [merged]
+        self.tables[name] = earlier + newest
         return self.store.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        schema = schema or schemas.SNAPSHOT_TABLES.get(name)
-        reader = self.store.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*self.tables[name])
+        return _table(self.store.spark, name, self.tables[name], schema)
+
+    def parts(self, name: str) -> DataFrame:
+        """The rows of all parts of ``name``; a key of a table of counts may have several, to be added up."""
+        return _parts(self.store.spark, name, self.tables[name])
 
     def drop(self, name: str) -> None:
         """Leave table ``name`` out of this version."""

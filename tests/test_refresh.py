@@ -223,3 +223,28 @@ def test_writers_at_the_same_time_lose_no_row(spark, scratch):
         versions = list(pool.map(add, range(2, 8)))
     assert sorted(versions) == list(range(2, 8))
     assert {r.item_id for r in store.latest().read("interactions").collect()} == set(range(1, 8))
+
+
+def test_a_small_batch_writes_only_its_own_counts(spark, scratch):
+    history = [(u, (u * k) % 997) for u in range(1, 400) for k in range(1, 12)]
+    base = RB.rebuild(spark, interactions(spark, sorted(set(history))), scratch)
+    snap = RF.refresh(spark, scratch, interactions(spark, [(1, 500), (1, 501)]))
+    for table, n in (("interactions", 2), ("item_visitors", 2), ("cooccurrence", 2 * 11 + 1)):
+        kept, added = snap.tables[table]
+        assert [kept] == base.tables[table]
+        assert spark.read.parquet(added).count() == n
+    full = RB.rebuild(spark, interactions(spark, sorted({*history, (1, 500), (1, 501)})), f"{scratch}-full")
+    for table in full.tables:
+        assert sorted(map(tuple, snap.read(table).collect())) == sorted(map(tuple, full.read(table).collect())), table
+
+
+def test_many_batches_leave_few_parts(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    snap = None
+    for i in range(12):
+        w = store.begin(base=snap)
+        added = w.append("item_visitors", spark.createDataFrame([(0, 1), (i, 1)], "item_id long, n_visitors long").coalesce(1))
+        assert added.count() == 2
+        snap = w.commit()
+    assert len(snap.tables["item_visitors"]) <= 4
+    assert {r.item_id: r.n_visitors for r in snap.read("item_visitors").collect()} == {0: 13, **{i: 1 for i in range(1, 12)}}
