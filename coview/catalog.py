@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from coview import schemas
 from coview.functions import clock
 from coview.operators import adjacency, approx, clicks, delta as D, personal, relations as R, search
-from coview.operators import similarity as S, views
-from coview.plans import publish as P, rebuild as RB, refresh as RF
+from coview.operators import similarity as S, views, visits as V
+from coview.plans import publish as P, rebuild as RB, refresh as RF, reports
 from coview.session import run_folder
 from coview.sources.log import read_page_views, read_table
 from coview.sources.store import SnapshotStore
@@ -41,10 +41,13 @@ WINDOW_HI = clock.local_instant(2015, 3, 31, ZONE, 23, 59, 59)
 CUT = clock.local_instant(2015, 4, 1, ZONE)
 # The URL whose hits the click count reports: the best-selling product's click-out page.
 CLICK_URL = "http://compare.example/lumexa-dien-ghe-ep-ti-sofa-may-cham-kinh/74177219860905550/direct.htm"
+# The later of two runs that continue from a saved mark.
+LATER = clock.local_instant(2015, 5, 1, ZONE)
 DAY_SLICE_ANCHOR = clock.local_instant(2015, 3, 1, ZONE, 10)
 DAILY_ANCHOR = clock.local_instant(2015, 3, 21, ZONE, 10)
 INGEST_JOB = "recommendation_refresh"
 REFRESH_JOB = "recommendation_refresh"
+CLICK_JOB = "click_report"
 INGEST_NOW = CUT
 DAILY_JOB = "daily_refresh"
 
@@ -397,18 +400,22 @@ def ingest_by_arrival(spark, data_dir):
     return snap.read("batch")
 
 
-def refresh_from_saved_mark(spark, data_dir):
-    """Two runs that continue from the job's saved mark with all rows that reached the log since."""
+def _saved_mark(spark, data_dir, job) -> int:
     marks = _table(spark, data_dir, "run_marks", schemas.RUN_MARKS)
     # One small row per job.
-    saved = marks.where(F.col("job_name") == REFRESH_JOB).select("mark_ms").first()
+    saved = marks.where(F.col("job_name") == job).select("mark_ms").first()
     if saved is None:
-        raise LookupError(f"run_marks has no mark for {REFRESH_JOB}")
-    mark = saved.mark_ms
+        raise LookupError(f"run_marks has no mark for {job}")
+    return saved.mark_ms
+
+
+def refresh_from_saved_mark(spark, data_dir):
+    """Two runs that continue from the job's saved mark with all rows that reached the log since."""
+    mark = _saved_mark(spark, data_dir, REFRESH_JOB)
     log, root = page_views(spark, data_dir), run_folder(spark, "from-mark")
     RB.rebuild(spark, RF.log_interactions(log, None, clock.to_datetime_ms(mark), "logged_ts"), root, K,
                marks={REFRESH_JOB: mark})
-    for now in (CUT, clock.local_instant(2015, 5, 1, ZONE)):
+    for now in (CUT, LATER):
         snap = RF.refresh_from_mark(spark, log, root, REFRESH_JOB, now, K)
     return snap.read("recommendations")
 
@@ -492,6 +499,18 @@ def product_click_through(spark, data_dir):
     return clicks.product_click_through(page_views(spark, data_dir))
 
 
+def refresh_click_report(spark, data_dir):
+    """The monthly click counts that changed when clicks logged since the report's saved mark were added."""
+    log, root = page_views(spark, data_dir), run_folder(spark, "click-report")
+    reports.store_click_report(spark, log, root, CLICK_JOB, clock.to_datetime_ms(_saved_mark(spark, data_dir, CLICK_JOB)), ZONE)
+    return reports.refresh_click_report(spark, log, root, CLICK_JOB, LATER, ZONE)
+
+
+def visits(spark, data_dir):
+    """Each visit with its first and last page and what was done in it."""
+    return V.visits(page_views(spark, data_dir))
+
+
 # ------------------------------------------------------------------- search
 
 def _terms(spark, data_dir):
@@ -525,6 +544,11 @@ def search_term_products(spark, data_dir):
     return search.search_term_products(search.search_term_log(log), views.parse_product_views(log), 10, ZONE)
 
 
+def search_click_outs(spark, data_dir):
+    """Click-outs to merchants credited to the search before them, per search term."""
+    return V.search_click_outs(page_views(spark, data_dir), ZONE)
+
+
 def approx_search_term_users(spark, data_dir):
     """Estimated distinct searchers per term from HyperLogLog sketches."""
     return approx.approx_search_term_users(_terms(spark, data_dir))
@@ -551,6 +575,12 @@ def relation_rows(spark, data_dir):
     return R.relation_rows(S.recommend(_interactions(spark, data_dir), K))
 
 
+def relation_follow_through(spark, data_dir):
+    """How often visitors go on to the related products of the serving table, per type and place."""
+    firsts = _written(spark, V.first_views(views.parse_product_views(page_views(spark, data_dir))), "first-views")
+    return V.relation_follow_through(firsts, _relations(spark, data_dir))
+
+
 def purge_generated_relations(spark, data_dir):
     """The serving table with every generated row removed."""
     result = P.purge(spark, run_folder(spark, "serving"), _relations(spark, data_dir))

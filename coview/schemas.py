@@ -54,6 +54,17 @@ RELATIONS = T.StructType([
     T.StructField("stt", T.IntegerType()),
     T.StructField("relationtype", T.IntegerType()),
 ])
+MONTHLY_CLICKS = T.StructType([
+    T.StructField("year_month", T.IntegerType()),
+    T.StructField("product_key", T.StringType()),
+    T.StructField("n_clicks", T.LongType()),
+])
+CLICK_CHANGES = T.StructType([
+    T.StructField("year_month", T.IntegerType()),
+    T.StructField("product_key", T.StringType()),
+    T.StructField("n_before", T.LongType()),
+    T.StructField("n_clicks", T.LongType()),
+])
 INTERACTION_LINES = T.StructType([T.StructField("line", T.StringType())])
 PARTNER_PRODUCTS = T.StructType([
     T.StructField("partner", T.StringType()),
@@ -69,9 +80,9 @@ RUN_MARKS = T.StructType([
 ])
 
 # Tables of counts, with their keys: their parts are increments, which add up to the table.
-COUNTS = {"item_visitors": ["item_id"], "cooccurrence": ["id1", "id2"]}
+COUNTS = {"item_visitors": ["item_id"], "cooccurrence": ["id1", "id2"], "monthly_clicks": ["year_month", "product_key"]}
 
-# Tables of a recommendation snapshot, by name.
+# Tables of the snapshots, by name.
 SNAPSHOT_TABLES = {
     "interactions": INTERACTIONS,
     "item_visitors": ITEM_VISITORS,
@@ -82,4 +93,6 @@ SNAPSHOT_TABLES = {
     "user_items": USER_ITEMS,
     "relations": RELATIONS,
     "batch": INTERACTIONS,
+    "monthly_clicks": MONTHLY_CLICKS,
+    "click_changes": CLICK_CHANGES,
 }
