@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coview import schemas
 from coview.functions import clock
-from coview.operators import adjacency, approx, clicks, delta as D, personal, relations as R, search
+from coview.operators import adjacency, approx, clicks, delta as D, groups, personal, relations as R, search
 from coview.operators import similarity as S, views, visits as V
 from coview.plans import publish as P, rebuild as RB, refresh as RF, reports
 from coview.session import run_folder
@@ -228,6 +228,12 @@ def evaluate_recommendations(spark, data_dir):
                              lambda df: _written(spark, df, "evaluation"), K)
 
 
+def product_groups(spark, data_dir):
+    """The catalogue in groups of products that the same visitors look at."""
+    recs = S.recommend(_interactions(spark, data_dir), K)
+    return groups.product_groups(_written(spark, recs, "recommendations"), lambda df: _written(spark, df, "groups"))
+
+
 def monthly_recommendations(spark, data_dir):
     """Recommendations from March 2015 (local time) only."""
     lo, hi = clock.month_bounds(2015, 3, ZONE)
