@@ -29,7 +29,34 @@ def test_figures_match_brute_force(spark):
         figures = expected(TEXTS[r.doc_id])
         assert tuple(r[k] for k in Q.FIGURES) == figures, TEXTS[r.doc_id]
         assert r.base_failed == (figures[0] < 10 or 100 * figures[4] > 20 * figures[0])
-        assert r.kept != r.base_failed
+        assert r.kept == (not r.base_failed and accepted(figures, TEXTS[r.doc_id] or ""))
+        assert r.text == (TEXTS[r.doc_id] or "")
+
+
+def accepted(figures, text):
+    """Words of 3 to 10 characters on average, at most 10 symbols to 100 words and 30 repeated lines of 100."""
+    n_words, chars, symbols, dup, _ = figures
+    return 3 * n_words <= chars <= 10 * n_words and 10 * symbols <= n_words and 10 * dup <= 3 * (text.count("\n") + 1)
+
+
+def test_symbols_word_lengths_and_repeated_lines_are_judged(spark):
+    # Made-up texts of 20 different words: plain, with symbols, with short and long words, with repeated lines.
+    words = [f"word{chr(97 + k)}" for k in range(20)]
+    texts = {"plain": " ".join(words), "two symbols": " ".join(words) + "%%", "three symbols": " ".join(words) + "%%%",
+             "short": " ".join(w[-1] for w in words), "long": " ".join(w * 3 for w in words),
+             "lines": "\n".join(words + ["again"] * 9), "more lines": "\n".join(words[:10] + ["x y", words[0]] * 6)}
+    docs = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts.values())], "doc_id long, text string, source string")
+    found = {name: r for name, r in zip(texts, sorted(Q.apply_rules(docs, Q.Limits(max_repeat_percent=100)).collect()))}
+    assert [name for name, r in found.items() if r.kept] == ["plain", "two symbols", "lines"]
+
+
+def test_boilerplate_lines_are_removed(spark):
+    # Made-up pages: the menu goes, whatever its case and the blanks around it; blank and other lines stay.
+    menu = "All products and prices of this shop"
+    own = [f"The article number {i} is about\n\na thing that no other page of the shop has described yet, item {i}" for i in range(25)]
+    rows = [(i, f"{menu}\n{x}\n {menu.upper()} ", None) for i, x in enumerate(own)] + [(99, menu, "other shop")]
+    found = {r.doc_id: r.text for r in Q.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == dict(enumerate(own)) | {99: menu}
 
 
 def test_documents_of_boilerplate_are_rejected(spark):
@@ -54,7 +81,7 @@ def test_blanks_in_boilerplate_do_not_count(spark):
 
 
 def rejected_by_hand(rows, limits):
-    """Places of the rows that have too little left without their host's boilerplate, by plain loops."""
+    """Places of the rows that are unlike prose or have too little left without their host's boilerplate, by plain loops."""
     texts = {(host, text or "") for _, text, host in rows}
     key = lambda line: line.strip(" \t\n\v\f\r").translate({c: c + 32 for c in range(65, 91)})
     docs = Counter((host, line) for host, text in texts for line in {key(x) for x in text.split("\n")})
@@ -63,7 +90,8 @@ def rejected_by_hand(rows, limits):
         solid = lambda x: len(re.sub(r"[\x20\x09-\x0D]", "", x))
         common = [x for x in (text or "").split("\n") if docs[host, key(x)] >= limits.line_docs
                   and docs[host, key(x)] > limits.line_share * size[host]]
-        if solid(text or "") - sum(map(solid, common)) < limits.min_left * solid(text or ""):
+        if (solid(text or "") - sum(map(solid, common)) < limits.min_left * solid(text or "")
+                or not accepted(expected(text), text or "")):
             yield place
 
 
@@ -76,11 +104,11 @@ def test_boilerplate_verdicts_match_brute_force(spark):
     rows += rows[:40] + [(5, None, "a")]  # rows that occur twice, with and without an id
     docs = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, source string, place long")
     found = Q.apply_rules(docs.withColumnRenamed("doc_id", "old"), limits, "place").collect()
-    expected = set(rejected_by_hand(rows, limits))
-    assert {r.place for r in found if not r.kept} == expected and 20 < len(expected) < 300
+    rejected = set(rejected_by_hand(rows, limits))
+    assert {r.place for r in found if not r.kept} == rejected and 20 < len(rejected) < 300
     # With the real ids, null and repeated ones, every row still has its own verdict.
     by_id = Q.apply_rules(docs, limits).collect()
-    assert Counter((r.doc_id, r.kept) for r in by_id) == Counter((r[0], n not in expected) for n, r in enumerate(rows))
+    assert Counter((r.doc_id, r.kept) for r in by_id) == Counter((r[0], n not in rejected) for n, r in enumerate(rows))
 
 
 def test_empty_table(spark):
