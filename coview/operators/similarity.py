@@ -14,7 +14,10 @@ therefore salts per user: a user with n items is split into
 ceil(n / block) salt groups by a hash of one side's item, and the other
 side is replicated to each group.  Each task then does at most about
 ``block * n`` pair checks, and the output is exactly the same pairs.
-Pair counts use hash aggregation with a map-side partial count, and the
+Pair counts use hash aggregation with a map-side partial count.  Where both
+visitor counts are wanted too, :func:`interaction_stats` takes them along from
+the interactions, as joining them to the pairs would shuffle all pairs twice
+once the catalogue is too large to be broadcast.  The
 top-k ranking is planned as a WindowGroupLimit, which trims each item's
 candidates to k before and after the shuffle.
 """
@@ -101,6 +104,33 @@ def pair_stats(cooc: DataFrame, visitors: DataFrame) -> DataFrame:
     return cooc.join(va, "id1").join(vb, "id2").select("id1", "id2", "a", "b", "c")
 
 
+def neighbour_lists(known: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(id1, a, ids, ns): for each (user, item, n_visitors) row, the user's larger items and both visitor counts.
+
+    A heavy user has several lists of about ``block`` items or less for an item.
+    """
+    salts, s_max = _salts(known, block), F.coalesce("s_max", F.lit(0))
+    lists = (known.join(salts, "user_id", "left")
+             .groupBy("user_id", F.pmod(F.xxhash64("item_id"), s_max + 1).cast("int").alias("salt"))
+             .agg(F.collect_list(F.struct("item_id", "n_visitors")).alias("items")))
+    own = known.select("user_id", F.col("item_id").alias("id1"), F.col("n_visitors").alias("a"))
+    larger = F.filter("items", lambda x: x.item_id > F.col("id1")).alias("larger")
+    return (own.join(salts, "user_id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), s_max)))
+            .join(lists, ["user_id", "salt"]).select("id1", "a", larger)
+            .select("id1", "a", F.col("larger.item_id").alias("ids"), F.col("larger.n_visitors").alias("ns")))
+
+
+def interaction_stats(interactions: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(id1, id2, a, b, c): what :func:`pair_stats` makes of the interactions' pair and visitor counts.
+
+    Lists of ids are dealt out by item, and pairs are only made where they are counted.
+    """
+    known = interactions.join(item_visitors(interactions), "item_id")
+    pairs = (neighbour_lists(known, block).repartition("id1")
+             .select("id1", "a", F.inline(F.arrays_zip("ids", "ns")).alias("id2", "b")))
+    return pairs.groupBy("id1", "id2", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+
+
 def jaccard(a: Column, b: Column, c: Column, integer_score: bool = False) -> Column:
     """c / (a + b - c) as DOUBLE; ``integer_score`` truncates the quotient first."""
     union = a + b - c
@@ -138,5 +168,5 @@ def top_neighbours(sym: DataFrame, k: int = TOP_K, ascending: bool = False) -> D
 def recommend(interactions: DataFrame, k: int = TOP_K, block: int = PAIR_BLOCK,
               integer_score: bool = False, ascending: bool = False) -> DataFrame:
     """Interactions → recommendations in one lazy plan."""
-    stats = pair_stats(cooccurrence(interactions, block), item_visitors(interactions))
+    stats = interaction_stats(interactions, block)
     return top_neighbours(symmetric_scores(jaccard_scores(stats, integer_score)), k, ascending)

@@ -44,6 +44,23 @@ def test_salting_does_not_change_pairs(spark):
     assert sum(r.c for r in ref) == 60 * 59 // 2 + 9 * 8 // 2 + 1
 
 
+def test_stats_of_interactions_equal_those_of_both_tables_without_shuffling_pairs_again(spark):
+    pairs = [(1, i) for i in range(40)] + [(2, i) for i in range(0, 40, 7)] + [(3, 5), (3, 6), (4, 90)]
+    inter = interactions(spark, pairs)
+    expected = sorted(map(tuple, S.pair_stats(S.cooccurrence(inter), S.item_visitors(inter)).collect()))
+    for block in (3, 10_000):
+        stats = S.interaction_stats(inter, block)
+        assert stats.columns == ["id1", "id2", "a", "b", "c"] and sorted(map(tuple, stats.collect())) == expected
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # as with a large catalogue: once pairs are made, only the ranking shuffles them
+        plan = S.recommend(inter)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    above = plan.split("Generate inline(arrays_zip")[0]
+    assert above.count("Exchange") == 1
+
+
 def test_invariants_on_log(spark, data_root):
     from coview import catalog
     d = f"{data_root}/sf0.001"
