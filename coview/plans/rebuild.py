@@ -17,28 +17,32 @@ from coview.sources.log import read_interaction_lines, read_page_views, time_win
 from coview.sources.store import Snapshot, SnapshotStore, SnapshotWriter
 
 
-# The tables of a snapshot, each with those it is made from.
-MADE_FROM = {
+# The tables of a snapshot that each one is stored with, besides the interactions.
+STORED_WITH = {
     "interactions": [],
-    "item_visitors": ["interactions"],
-    "cooccurrence": ["interactions"],
+    "item_visitors": [],
+    "cooccurrence": [],
     "pair_stats": ["item_visitors", "cooccurrence"],
-    "recommendations": ["pair_stats"],
+    "recommendations": ["item_visitors", "cooccurrence", "pair_stats"],
 }
 
 
-def write_table(w: SnapshotWriter, name: str, k: int = S.TOP_K, block: int = S.PAIR_BLOCK) -> DataFrame:
-    """Write table ``name`` after those it is made from; ``w`` has to hold the interactions."""
-    if name in w.tables:
-        return w.read(name)
-    made_from = [write_table(w, t, k, block) for t in MADE_FROM[name]]
-    table = {
-        "item_visitors": S.item_visitors,
-        "cooccurrence": lambda inter: S.cooccurrence(inter, block),
-        "pair_stats": lambda visitors, cooc: S.pair_stats(cooc, visitors),
-        "recommendations": lambda stats: S.top_neighbours(S.symmetric_scores(S.jaccard_scores(stats)), k),
-    }[name]
-    return w.write(name, table(*made_from))
+def write_tables(w: SnapshotWriter, last: str, k: int = S.TOP_K, block: int = S.PAIR_BLOCK) -> None:
+    """Write table ``last`` and those it is stored with; ``w`` has to hold the interactions.
+
+    Pair stats hold the co-view counts too, so both tables are read from the same files.
+    """
+    inter, names = w.read("interactions"), {last, *STORED_WITH[last]}
+    if "item_visitors" in names:
+        w.write("item_visitors", S.item_visitors(inter))
+    if "pair_stats" in names:
+        w.write("pair_stats", S.interaction_stats(inter, block))
+        w.tables["cooccurrence"] = list(w.tables["pair_stats"])
+    elif "cooccurrence" in names:
+        w.write("cooccurrence", S.cooccurrence(inter, block))
+    if "recommendations" in names:
+        scores = S.jaccard_scores(w.read("pair_stats"))
+        w.write("recommendations", S.top_neighbours(S.symmetric_scores(scores), k))
 
 
 def rebuild(spark: SparkSession, interactions: DataFrame, root: str, k: int = S.TOP_K,
@@ -46,14 +50,14 @@ def rebuild(spark: SparkSession, interactions: DataFrame, root: str, k: int = S.
             note: str = "rebuild", last: str = "recommendations") -> Snapshot:
     """Build and commit a complete snapshot from distinct interactions.
 
-    With ``last`` naming an earlier table, only that one and those it is made from are stored.
+    With ``last`` naming an earlier table, only that one and those it is stored with are written.
 
     Fails if ``root`` already holds a committed snapshot: a rebuild never
     replaces tables in place.
     """
     w = SnapshotStore(spark, root).begin(require_empty=True)
     w.write("interactions", interactions)
-    write_table(w, last, k, block)
+    write_tables(w, last, k, block)
     for job, mark in (marks or {}).items():
         w.set_mark(job, mark)
     return w.commit(note)
