@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,28 @@ def test_counts_equal_those_by_hand(spark, tokenizer, rows):
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
 
 
+def test_rare_words_count_as_frequent_ones_do(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON", 3)  # only a third of all words would be frequent
+    test_counts_equal_those_by_hand(spark, tokenizer, ODD[:6] + [(6, "unknown rare words sat on the mat", True)])
+
+
+def test_every_id_of_the_training_texts_is_learned_from(monkeypatch):
+    learned = []
+
+    def train(flat, table, draw, steps, rate):
+        for x, y, use in map(draw, range(steps)):
+            learned.extend(y[use])
+        return flat + 1
+    monkeypatch.setattr(lm_scoring, "_train", train)
+    texts = [np.arange(n, dtype=np.int32) for n in (2, 3, 33, 34, 5000, 40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array([False] * 5 + [True]), pa.array([t.tobytes() for t in texts])],
+                                       ["number", "held", "ids"])
+    classes = lm_scoring.Classes(np.arange(5000), np.zeros(5000), np.zeros(5000))
+    out, = lm_scoring._refined_rows(np.zeros(4), np.zeros((2, 2)), classes)([batch])
+    assert sorted(learned) == sorted(np.concatenate([t[1:] for t in texts[:-1]]))
+    assert (out["value"].to_numpy() == out["weight"].to_numpy()).all()
+
+
 def test_context_helps_on_texts_that_were_held_out(spark, tokenizer):
     # Made-up text with an order that word counts cannot see.
     order = ["red", "green", "blue", "black", "white", "grey", "pink", "brown"]
