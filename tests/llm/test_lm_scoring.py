@@ -60,7 +60,7 @@ def test_every_id_of_the_training_texts_is_learned_from(monkeypatch):
             learned.extend(y[use])
         return flat + 1
     monkeypatch.setattr(lm_scoring, "_train", train)
-    texts = [np.arange(n, dtype=np.int32) for n in (2, 3, 33, 34, 5000, 40)]
+    texts = [np.arange(n, dtype=np.uint16) for n in (2, 3, 33, 34, 5000, 40)]
     batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array([False] * 5 + [True]), pa.array([t.tobytes() for t in texts])],
                                        ["number", "held", "ids"])
     classes = lm_scoring.Classes(np.arange(5000), np.zeros(5000), np.zeros(5000))
