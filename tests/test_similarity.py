@@ -1,5 +1,7 @@
 """The rebuild on hand-sized interactions, its invariants and its physical plan."""
 
+import math
+
 import pytest
 from conftest import interactions
 from pyspark.sql import functions as F
@@ -141,3 +143,12 @@ def test_salted_counts_match_brute_force_on_random_inputs(spark):
         assert got == _brute_force_counts(pairs)
 
     check()
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    inter = interactions(spark, [(u, i) for u in (1, 2) for i in range(40)] + [(3, 5)])
+    monkeypatch.setattr(S, "PAIRS_PER_TASK", 100)
+    assert S.pair_tasks(inter) == math.ceil(2 * 40 * 39 / 2 / 100) == 16
+    assert S.pair_tasks(inter.where("user_id = 3"), inter) == 2
+    for counts in (S.cooccurrence(inter), S.interaction_stats(inter)):
+        assert counts.rdd.getNumPartitions() == 16 and counts.count() == 40 * 39 // 2
