@@ -30,8 +30,8 @@ def _less(stored: DataFrame, gone: DataFrame, keys: list[str], value: str) -> Da
 def forget_users(spark: SparkSession, root: str, users: DataFrame, k: int = S.TOP_K, block: int = S.PAIR_BLOCK) -> Erased:
     """Erase ``users`` (user_id) from the newest snapshot under ``root``, and all older snapshots.
 
-    Only the erased users' own pairs are counted again, and taken off the stored counts; items
-    whose scores that changes are ranked anew, so the result is that of a rebuild without
+    Only the erased users' own pairs are counted again, and taken off the stored counts, from which
+    the recommendations are ranked anew, so the result is that of a rebuild without
     these users.  The corrected tables are committed as one version.  Then the files of older
     versions are deleted, as far as this process has made them; the folders of earlier runs
     are returned.  Erasing users that the snapshot does not hold changes nothing in it.
@@ -56,9 +56,7 @@ def forget_users(spark: SparkSession, root: str, users: DataFrame, k: int = S.TO
     visitors = w.write("item_visitors", _less(base.read("item_visitors"), fewer, ["item_id"], "n_visitors"))
     cooc = w.write("cooccurrence", _less(base.read("cooccurrence"), S.cooccurrence(gone, block), ["id1", "id2"], "c"))
     w.drop("pair_stats")
-    # Every item of a pair that lost a user lost a visitor too.
-    affected = D.affected_items(fewer.select("item_id"), cooc)
-    w.write("recommendations", D.rerank(base.read("recommendations"), cooc, visitors, affected, k))
+    w.write("recommendations", D.rerank(base.read("recommendations"), cooc, base.read("item_visitors"), visitors, k))
     if base.has("batch"):
         w.write("batch", base.read("batch").join(listed, "user_id", "left_anti"))
     if base.has("user_items"):

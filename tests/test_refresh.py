@@ -1,6 +1,7 @@
 """Incremental refresh: hand-sized case, equality with a rebuild, replay and restart."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -248,3 +249,21 @@ def test_many_batches_leave_few_parts(spark, scratch):
         snap = w.commit()
     assert len(snap.tables["item_visitors"]) <= 4
     assert {r.item_id: r.n_visitors for r in snap.read("item_visitors").collect()} == {0: 13, **{i: 1 for i in range(1, 12)}}
+
+
+def test_only_pairs_near_the_top_are_ranked_again(spark):
+    rnd = random.Random(5)
+    everyone = sorted({(u, int(rnd.paretovariate(0.6)) % 60) for u in range(300) for _ in range(12)})
+    tables = {}
+    for name, rows in (("all", everyone), ("fewer", [r for r in everyone if r[0] % 20])):
+        inter = interactions(spark, rows)
+        tables[name] = [t.localCheckpoint() for t in (S.recommend(inter, 3), S.cooccurrence(inter), S.item_visitors(inter))]
+    for old, new in (("fewer", "all"), ("all", "fewer")):
+        (recs, _, before), (expected, cooc, visitors) = tables[old], tables[new]
+        got = D.rerank(recs, cooc, before, visitors, 3)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+        # The third neighbour of an item never scores less than foretold, and most pairs do.
+        least = D.least_scores(recs, before, visitors, 3).withColumnRenamed("item_id", "id1")
+        assert expected.where("pos = 2").join(least, "id1").where("score < least").count() == 0
+        scores = S.symmetric_scores(S.jaccard_scores(S.pair_stats(cooc, visitors))).join(least, "id1")
+        assert scores.where("score >= least").count() < 0.5 * scores.count()
