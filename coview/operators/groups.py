@@ -30,7 +30,8 @@ def product_groups(recs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     and ends the search.  Groups grow along links only, so unlinked parts of the catalogue stay apart.
 
     ``store`` writes a table and reads it back, so each round starts from files.  A round
-    works on sums for each item and group that are linked; only totals reach the driver.
+    works on sums for each item and group that are linked; only totals reach the driver, as the
+    tables of items and groups are merged by key and never broadcast.
     """
     links = store(recommendation_links(recs))
     groups = store(links.select(F.col("a").alias("item_id")).distinct().withColumn("g", F.col("item_id")))
@@ -38,7 +39,7 @@ def product_groups(recs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     turn = 0
     while total:
         nodes, turn = _moved(links, total, store, turn)
-        to = nodes.select("x", F.col("g").alias("to"))
+        to = nodes.select("x", F.col("g").alias("to")).hint("merge")
         links = store(links.join(to, links.a == to.x).drop("a", "x").withColumnRenamed("to", "a")
                       .join(to, F.col("b") == to.x).groupBy("a", F.col("to").alias("b")).agg(F.sum("w").alias("w")))
         reached, _ = _modularity(links)
@@ -47,7 +48,7 @@ def product_groups(recs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
         best = reached
         groups = store(groups.join(to, groups.g == to.x).select("item_id", F.col("to").alias("g")))
     names = groups.groupBy("g").agg(F.min("item_id").alias("group_id"))
-    return groups.join(names, "g").select("item_id", "group_id")
+    return groups.join(names.hint("merge"), "g").select("item_id", "group_id")
 
 
 def _modularity(links: DataFrame) -> tuple[float, int]:
@@ -69,7 +70,7 @@ def _moved(links: DataFrame, total: int, store: Callable[[DataFrame], DataFrame]
         sizes = nodes.groupBy("g").agg(F.sum("d").alias("size")).withColumnRenamed("g", "z")
         near = nodes.select(F.col("x").alias("b"), F.col("g").alias("z"))
         stay = nodes.select("x", F.col("g").alias("z"), F.lit(0).cast("bigint").alias("w"))
-        ties = (others.join(near, "b").select(F.col("a").alias("x"), "z", "w").unionByName(stay)
+        ties = (others.join(near.hint("merge"), "b").select(F.col("a").alias("x"), "z", "w").unionByName(stay)
                 .groupBy("x", "z").agg(F.sum("w").alias("w")))
         own = F.col("z") == F.col("g")
         leaves, joined = (F.pmod(F.xxhash64(group, F.lit(turn)), F.lit(2)) for group in ("g", "z"))
@@ -77,7 +78,7 @@ def _moved(links: DataFrame, total: int, store: Callable[[DataFrame], DataFrame]
         gain = F.col("w") - rest * F.col("d").cast("double") / total
         choice = F.struct(gain.alias("gain"), own.alias("own"), (-F.col("z")).alias("lowest"))
         allowed = own | ((leaves == 0) & (joined == 1))
-        new = store(ties.join(nodes, "x").join(sizes, "z").groupBy("x")
+        new = store(ties.join(nodes.hint("merge"), "x").join(sizes.hint("merge"), "z").groupBy("x")
                     .agg(F.max_by("z", F.when(allowed, choice)).alias("g"), F.max("d").alias("d"),
                          F.max_by(own, choice).alias("settled")))
         nodes = new.select("x", "g", "d")

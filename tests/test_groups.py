@@ -66,3 +66,16 @@ def test_groups_of_the_log(spark, data_root):
     assert all(group[g] == g for g in group.values())
     # A long sequential search for the best grouping of these links reaches 0.51.
     assert modularity(links, group) == pytest.approx(0.49, abs=0.04)
+
+
+def test_tables_of_items_are_not_broadcast(spark):
+    plans = []
+
+    def store(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        path = run_folder(spark, "test-groups")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    recs = spark.createDataFrame([(1, 0, 2, 1.0), (3, 0, 4, 1.0)], "id1 long, pos int, id2 long, score double")
+    assert groups.product_groups(recs, store).count() == 4
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
