@@ -1,6 +1,7 @@
 """Incremental refresh: hand-sized case, equality with a rebuild, replay and restart."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -267,3 +268,21 @@ def test_only_pairs_near_the_top_are_ranked_again(spark):
         assert expected.where("pos = 2").join(least, "id1").where("score < least").count() == 0
         scores = S.symmetric_scores(S.jaccard_scores(S.pair_stats(cooc, visitors))).join(least, "id1")
         assert scores.where("score >= least").count() < 0.5 * scores.count()
+
+
+def test_days_that_are_due_are_read_from_files_of_their_own(spark, scratch, monkeypatch):
+    log, zone = _shop_log(spark)
+    start, end = (dt.datetime(2015, 3, d, tzinfo=zone) for d in (2, 6))
+    RB.rebuild(spark, RF.log_interactions(log, None, start), scratch, marks={"daily": int(start.timestamp() * 1000)})
+    read, daily = [], RF.daily_refresh
+
+    def noted(spark, log, *rest):
+        read.extend(log.inputFiles())
+        return daily(spark, log, *rest)
+    monkeypatch.setattr(RF, "daily_refresh", noted)
+    snap = RF.refresh_days(spark, log, scratch, end, "+07:00", job="daily")
+    assert read and all("/days-" in f for f in read)
+    # No copy of the log stays in the store, where an erased user could be found again.
+    assert not [f for f in os.listdir(scratch) if f.startswith("days-")]
+    full = S.recommend(RF.log_interactions(log, None, end))
+    assert snap.version == 5 and sorted(map(tuple, snap.read("recommendations").collect())) == sorted(map(tuple, full.collect()))
