@@ -6,7 +6,7 @@ import pytest
 from conftest import interactions
 from pyspark.sql import functions as F
 
-from coview.operators import similarity as S
+from coview.operators import delta as D, similarity as S
 from coview.plans import rebuild as RB
 from coview.sources.store import SnapshotStore
 
@@ -152,3 +152,22 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert S.pair_tasks(inter.where("user_id = 3"), inter) == 2
     for counts in (S.cooccurrence(inter), S.interaction_stats(inter)):
         assert counts.rdd.getNumPartitions() == 16 and counts.count() == 40 * 39 // 2
+
+
+def shuffled_bytes(plan):
+    """What the exchanges of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_counting_a_heavy_users_pairs_does_not_shuffle_them(spark):
+    n = 400
+    inter = spark.range(n).select(F.lit(1).cast("long").alias("user_id"), F.xxhash64("id").alias("item_id"))
+    for counts in (S.cooccurrence(inter), S.interaction_stats(inter), D.delta_pair_increments(inter, inter.limit(0))):
+        assert len(counts.collect()) == n * (n - 1) // 2
+        assert shuffled_bytes(counts._jdf.queryExecution().executedPlan()) < 500 * n
