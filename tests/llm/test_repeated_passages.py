@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,5 +56,14 @@ def test_matches_brute_force(spark, monkeypatch, limit):
     assert got == brute_force(rows, 150)
 
 
+def test_texts_of_a_large_batch_are_cut_a_few_at_a_time():
+    spans = [[{"start": 3, "count": 2, "anchor": 1, "part": 0, "parts": 1, "copies": 1}]] * 40
+    batch = pa.RecordBatch.from_pydict({"id": list(range(40)), "text": [f"{k:02}" + "x" * 100_000 for k in range(40)], "spans": spans})
+    found = list(R._cut_out(50)(iter([batch])))
+    assert 5 <= len(found) < 40 and max(len(b) for b in found) <= 5
+    assert [i for b in found for i in b["id"].to_pylist()] == list(range(40))
+    assert {x for b in found for x in b["data"].to_pylist()} == {b"x" * 51}
+
+
 def test_empty_table(spark):
     assert R.remove_repeated(spark.createDataFrame([], "doc_id long, text string")).count() == 0
